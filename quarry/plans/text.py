@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.text import ASCII_NON_WORD, UNICODE_NON_WORD, words
+from quarry.functions.text import ASCII_NON_WORD, UNICODE_NON_WORD
 from quarry.operators.relational import top_k
 from quarry.session import read_table
 
@@ -17,9 +17,10 @@ def word_count(lines: DataFrame, col: str = "value", non_word: str = ASCII_NON_W
     combined map-side before the shuffle, so a Zipf-heavy word does not
     gather its occurrences in one task.
     """
+    tokens = lines.select(F.explode(F.split(F.col(col), non_word)).alias("_t"))
     return (
-        lines.select(F.explode(words(col, non_word)).alias("word"))
-        .groupBy("word")
+        tokens.where(F.col("_t") != F.lit(""))
+        .groupBy(F.lower(F.col("_t")).alias("word"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
 

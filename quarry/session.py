@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 from types import ModuleType
 
 from pyspark import cloudpickle
@@ -49,3 +50,33 @@ def ship_by_value(module: ModuleType) -> None:
     kernel travels with the task like a lambda would.
     """
     cloudpickle.register_pickle_by_value(module)
+
+
+@contextmanager
+def scoped_conf(spark: SparkSession, key: str, value: str | None):
+    """Set a session setting for the duration of a block, then restore it.
+
+    Streaming queries copy the session's settings when they start, so a
+    setting applied around ``start()`` holds for that query only.
+    """
+    if value is None:
+        yield
+        return
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
+def listing_parallelism(spark: SparkSession) -> str:
+    """Tasks for listing many input files: one per core of the cluster.
+
+    Spark's own default (10,000 tasks) is meant for millions of files; for a
+    folder of small log files it costs more than it saves.
+    """
+    return str(spark.sparkContext.defaultParallelism)

@@ -18,6 +18,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quarry.functions.numeric import percent_label
+from quarry.session import listing_parallelism, scoped_conf
+
+_LISTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 # File names of complete log files; others (temporary, hidden, error logs) are skipped.
 LOG_FILE_GLOB = "logs_????-??-??T??-??-??*.txt"
 
@@ -57,7 +62,8 @@ def read_log_files(spark: SparkSession, path: str, glob: str = LOG_FILE_GLOB, st
     reader = reader.format("text").option("wholetext", True).option("pathGlobFilter", glob)
     if streaming and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    files = reader.load(path).select(F.col("_metadata.file_name").alias("file_name"), "value")
+    with scoped_conf(spark, _LISTING, listing_parallelism(spark)):
+        files = reader.load(path).select(F.col("_metadata.file_name").alias("file_name"), "value")
     lines = files.select("file_name", F.posexplode(F.split("value", "\n", -1)).alias("_pos", "_line"))
     return lines.select(
         "file_name",
@@ -130,8 +136,6 @@ def _rate(grouped) -> DataFrame:
 
 
 def _pct(df: DataFrame) -> DataFrame:
-    from quarry.functions.numeric import percent_label
-
     return df.withColumn("failed_pct", percent_label(F.col("failures"), F.col("requests")))
 
 
@@ -169,10 +173,13 @@ def request_status_counts(reqs: DataFrame) -> DataFrame:
 # --- streaming jobs -----------------------------------------------------------------
 
 
-def _start(writer, available_now: bool) -> StreamingQuery:
+def _start(stream: DataFrame, writer, available_now: bool) -> StreamingQuery:
+    """Start ``writer``; each micro-batch lists its new files with one task per core."""
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    spark = stream.sparkSession
+    with scoped_conf(spark, _LISTING, listing_parallelism(spark)):
+        return writer.start()
 
 
 def ingest(lines: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -192,7 +199,7 @@ def ingest(lines: DataFrame, out: str, checkpoint: str, available_now: bool = Tr
             parsed.unpersist()
 
     writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    return _start(writer, available_now)
+    return _start(lines, writer, available_now)
 
 
 def append_to_table(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -205,7 +212,7 @@ def append_to_table(stream: DataFrame, out: str, checkpoint: str, available_now:
         stream.writeStream.format("parquet").outputMode("append")
         .option("path", out).option("checkpointLocation", checkpoint)
     )
-    return _start(writer, available_now)
+    return _start(stream, writer, available_now)
 
 
 def publish_snapshot(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -222,7 +229,7 @@ def publish_snapshot(stream: DataFrame, out: str, checkpoint: str, available_now
         stream.writeStream.outputMode("complete").foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
     )
-    return _start(writer, available_now)
+    return _start(stream, writer, available_now)
 
 
 def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> None:

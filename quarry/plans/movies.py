@@ -18,6 +18,7 @@ from quarry.operators.ratings import rating_reject_reason
 from quarry.operators.relational import cogroup, lookup_labels, top_k
 from quarry.operators.sampling import bernoulli_sample
 from quarry.session import fresh_dir, read_table
+from quarry.sources.files import read_json, write_json
 
 RATINGS_SCHEMA = StructType(
     [
@@ -65,14 +66,14 @@ WHERE rn = 1
 """
 
 
-def rating_quarantine(spark: SparkSession, base: str) -> DataFrame:
+def rating_quarantine(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Split raw ratings into a clean table and a quarantine table with reasons.
 
-    Both tables are written under a fresh folder; the quarantined rows are
-    returned, read back.
+    Both tables are written under ``out`` (a fresh folder by default),
+    replacing earlier content; the quarantined rows are returned, read back.
     """
     checked = rating_reject_reason(_ratings(spark, base), _titles(spark, base))
-    out = fresh_dir(spark, "rating-quarantine")
+    out = out or fresh_dir(spark, "rating-quarantine")
     checked.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(f"{out}/clean")
     checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/quarantine").select(
@@ -375,11 +376,9 @@ GROUP BY g.genre
 """
 
 
-def ratings_export_json(spark: SparkSession, base: str) -> DataFrame:
-    """Write the raw ratings as JSON lines to a fresh folder and read them back."""
-    from quarry.sources.files import read_json, write_json
-
-    out = fresh_dir(spark, "ratings-json")
+def ratings_export_json(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Write the raw ratings as JSON lines to ``out`` (replacing its content) and read them back."""
+    out = out or fresh_dir(spark, "ratings-json")
     write_json(_ratings(spark, base), out)
     return read_json(spark, out, RATINGS_SCHEMA)
 
@@ -445,14 +444,15 @@ def similar_movies_jaccard(spark: SparkSession, base: str, target: int = DEFAULT
     return _recommend(spark, base, "jaccard", target, **overrides)
 
 
-def similar_movies_all_targets(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+def similar_movies_all_targets(spark: SparkSession, base: str, k: int = 10, out: str | None = None) -> DataFrame:
     """Top-``k`` Pearson neighbours of every movie, stored as a table.
 
-    Written with overwrite to a fresh folder and returned read back.
+    Written to ``out`` (a fresh folder by default), replacing an earlier
+    run, and returned read back.
     """
     sims = sim.pearson_similarity(_effective(spark, base))
     best = sim.nearest_neighbours(sims, k=k, **sim.PRESETS["pearson"])
-    out = fresh_dir(spark, "neighbours-pearson")
+    out = out or fresh_dir(spark, "neighbours-pearson")
     best.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out).select(
         "movie_id", "neighbor_id", "score", "support", F.col("rank").cast("int")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.numeric import mean_rounded
+from quarry.functions.udfs import register_sql_function
 from quarry.session import read_table, ship_by_value
 
 # The squaring function runs in Python workers; ship it with the task.
@@ -38,14 +39,6 @@ FROM friend_profiles GROUP BY age
 """
 
 
-def register_sql_function(spark: SparkSession, name: str, fn, return_type: str) -> None:
-    """Make the vectorised Python function ``fn`` callable as ``name`` from SQL.
-
-    ``fn`` maps a pandas Series to a Series; Spark feeds it Arrow batches.
-    """
-    spark.udf.register(name, F.pandas_udf(fn, return_type))
-
-
 def _square(values: pd.Series) -> pd.Series:
     return values.astype("Int64") * values.astype("Int64")
 

@@ -174,12 +174,19 @@ def request_status_counts(reqs: DataFrame) -> DataFrame:
 
 
 def _start(stream: DataFrame, writer, available_now: bool) -> StreamingQuery:
-    """Start ``writer``; each micro-batch lists its new files with one task per core."""
+    """Start ``writer``.
+
+    A stream lists each micro-batch's new files while it runs, with the
+    session's settings at that time. Unless the session already chooses a
+    listing parallelism, it is set to one task per core for the session, so
+    folders of many small log files are not listed by thousands of tasks.
+    """
     if available_now:
         writer = writer.trigger(availableNow=True)
     spark = stream.sparkSession
-    with scoped_conf(spark, _LISTING, listing_parallelism(spark)):
-        return writer.start()
+    if spark.conf.get(_LISTING, None) is None:
+        spark.conf.set(_LISTING, listing_parallelism(spark))
+    return writer.start()
 
 
 def ingest(lines: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

@@ -386,29 +386,34 @@ def ratings_export_json(spark: SparkSession, base: str, out: str | None = None)
 # --- similarity -------------------------------------------------------------------
 
 
+def _sizes(spark: SparkSession, base: str) -> tuple[int, int]:
+    """Bounds on distinct movies and rows of the effective ratings, from the raw scan."""
+    return sim.rating_sizes(_ratings(spark, base).select("movie_id"))
+
+
 def movie_similarity_pearson(spark: SparkSession, base: str) -> DataFrame:
     """Pearson similarity of every pair of movies with a common rater."""
-    return sim.pearson_similarity(_effective(spark, base))
+    return sim.pearson_similarity(_effective(spark, base), sizes=_sizes(spark, base))
 
 
 def movie_similarity_adjusted_cosine(spark: SparkSession, base: str) -> DataFrame:
     """Adjusted cosine (user-mean-centred) similarity of every co-rated pair."""
-    return sim.adjusted_cosine_similarity(_effective(spark, base))
+    return sim.adjusted_cosine_similarity(_effective(spark, base), sizes=_sizes(spark, base))
 
 
 def movie_similarity_euclidean(spark: SparkSession, base: str) -> DataFrame:
     """Euclidean-distance similarity of every co-rated pair."""
-    return sim.euclidean_similarity(_effective(spark, base))
+    return sim.euclidean_similarity(_effective(spark, base), sizes=_sizes(spark, base))
 
 
 def movie_co_liked(spark: SparkSession, base: str, min_rating: int = 4) -> DataFrame:
     """Number of users liking both movies, for every pair liked in common."""
-    return sim.co_liked(_effective(spark, base), min_rating)
+    return sim.co_liked(_effective(spark, base), min_rating, sizes=_sizes(spark, base))
 
 
 def movie_similarity_jaccard(spark: SparkSession, base: str, min_rating: int = 4) -> DataFrame:
     """Jaccard overlap of the liker sets of every pair liked in common."""
-    return sim.jaccard_similarity(_effective(spark, base), min_rating)
+    return sim.jaccard_similarity(_effective(spark, base), min_rating, sizes=_sizes(spark, base))
 
 
 def _recommend(spark: SparkSession, base: str, metric: str, target: int, **overrides) -> DataFrame:
@@ -450,7 +455,7 @@ def similar_movies_all_targets(spark: SparkSession, base: str, k: int = 10, out:
     Written to ``out`` (a fresh folder by default), replacing an earlier
     run, and returned read back.
     """
-    sims = sim.pearson_similarity(_effective(spark, base))
+    sims = sim.pearson_similarity(_effective(spark, base), sizes=_sizes(spark, base))
     best = sim.nearest_neighbours(sims, k=k, **sim.PRESETS["pearson"])
     out = out or fresh_dir(spark, "neighbours-pearson")
     best.write.mode("overwrite").parquet(out)

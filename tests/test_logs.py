@@ -89,3 +89,25 @@ def test_stream_restart_and_late_file_equal_batch(spark, scratch):
     assert ingested.count() == 7
     rate = {r.method_url: (r.requests, r.failures) for r in spark.read.parquet(out + "/rate").collect()}
     assert rate["GET /admin"] == (3, 2)
+
+
+def test_watermarked_windows_emit_once_and_drop_late_rows(spark, scratch):
+    src, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    os.makedirs(src)
+    now = time.time() - 100
+    # made-up log files: an early file, two an hour later, then a file back in the first hour
+    early = ['10.0.0.1 2025-01-14T10:00:01+0000 "GET /admin" 500 1']
+    later = ['10.0.0.2 2025-01-14T11:00:01+0000 "GET /admin" 200 1']
+    later2 = ['10.0.0.2 2025-01-14T11:00:02+0000 "GET /admin" 200 1']
+    late = ['10.0.0.3 2025-01-14T10:00:02+0000 "GET /admin" 500 1']
+    _write(src, "logs_2025-01-14T10-00-01+0000-w0001.txt", early, now)
+    _write(src, "logs_2025-01-14T11-00-01+0000-w0001.txt", later, now + 1)
+    _write(src, "logs_2025-01-14T11-00-02+0000-w0002.txt", later2, now + 2)
+    _write(src, "logs_2025-01-14T10-00-02+0000-w0002.txt", late, now + 3)
+    lines = lg.read_log_files(spark, src, max_files_per_trigger=1)
+    rates = lg.windowed_failure_rate(lg.requests(lg.parse_lines(lines)), watermark="10 minutes")
+    lg.run_to_end(lg.append_to_table(rates, out, os.path.join(scratch, "ck")))
+    got = sorted((str(r.window_start), r.requests, r.failures) for r in spark.read.parquet(out).collect())
+    # the early windows are final once the 11:00 files move the watermark past them, and a
+    # row older than the watermark of the batch before it is dropped
+    assert got == [("2025-01-14 09:59:55", 1, 1), ("2025-01-14 10:00:00", 1, 1)]

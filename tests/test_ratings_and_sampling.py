@@ -71,3 +71,27 @@ def test_cogroup_sides(spark):
     right = spark.createDataFrame([(1, "A"), (3, None), (4, "D")], "movie_id long, title string")
     got = {r.movie_id: (r.ratings, r.titles) for r in cogroup(left, right, "movie_id", "rating", "title", "ratings", "titles").collect()}
     assert got == {1: ([3, 5, 5], ["A"]), 2: ([], []), 3: ([], []), 4: ([], ["D"])}
+
+
+def test_approx_raters_within_bounds(spark, data_root):
+    from quarry.plans import movies
+
+    base = os.path.join(data_root, "sf0.01")
+    exact = {r.movie_id: r.raters for r in movies.movie_distinct_raters(spark, base).collect()}
+    est = {r.movie_id: r.raters_estimate for r in movies.approx_movie_raters(spark, base).collect()}
+    assert set(est) == set(exact)
+    assert all(abs(est[m] - n) <= 0.10 * n + 1 for m, n in exact.items())
+    close = sum(abs(est[m] - n) <= 0.05 * n + 1 for m, n in exact.items())
+    assert close >= 0.95 * len(exact)
+
+
+def test_ratings_sample_size_and_repeatability(spark, data_root):
+    from quarry.plans import movies
+
+    base = os.path.join(data_root, "sf0.01")
+    n = spark.read.parquet(f"{base}/movie_ratings.parquet").count()
+    a = Counter(map(tuple, movies.ratings_sample(spark, base).collect()))
+    b = Counter(map(tuple, movies.ratings_sample(spark, base).collect()))
+    full = Counter(map(tuple, spark.read.parquet(f"{base}/movie_ratings.parquet").collect()))
+    assert a == b and not (a - full)
+    assert abs(sum(a.values()) - 0.1 * n) <= 4 * (0.09 * n) ** 0.5

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from quarry.session import checkpoint_root
+
 # A dimension at or below this many rows is broadcast to every task; above it
 # the join shuffles both sides and adaptive execution splits skewed keys.
 BROADCAST_MAX_ROWS = 2_000_000
@@ -86,15 +88,21 @@ def global_row_number(
 
     Rows are range-partitioned and sorted on ``order`` (which must be total),
     each row takes its position inside its partition, and a per-partition
-    offset (one row per partition, so of bounded size) is added to it.
+    offset (one row per partition, so of bounded size) is added to it. The
+    numbered rows are checkpointed once to the session's checkpoint folder, so
+    the offsets and the rows come from the same stored data and the input is
+    computed only once.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or spark.sparkContext.defaultParallelism
     ranged = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_rid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright(F.col("_rid"), 33))
         .withColumn("_pos", F.col("_rid").bitwiseAND(F.lit((1 << 33) - 1)))
+        .checkpoint(eager=True)
     )
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(

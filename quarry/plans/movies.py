@@ -464,6 +464,18 @@ def similar_movies_all_targets(spark: SparkSession, base: str, k: int = 10, out:
     )
 
 
+def movie_neighbours_adjusted_cosine(spark: SparkSession, base: str, k: int = 10,
+                                     out: str | None = None) -> DataFrame:
+    """Top-``k`` adjusted-cosine neighbours of every movie (score > 0.6, support > 60), stored as a table."""
+    sims = sim.adjusted_cosine_similarity(_effective(spark, base), sizes=_sizes(spark, base))
+    best = sim.nearest_neighbours(sims, k=k, **sim.PRESETS["adjusted_cosine"])
+    out = out or fresh_dir(spark, "neighbours-adjusted-cosine")
+    best.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out).select(
+        "movie_id", "neighbor_id", "score", "support", F.col("rank").cast("int")
+    )
+
+
 # Co-rating sums in SQL: the pair self-join, for checking the blocked product.
 _PAIR_SUMS_SQL = """
 SELECT a.movie_id AS movie_a, b.movie_id AS movie_b, count(*) AS n,
@@ -550,3 +562,14 @@ SELECT movie_id, neighbor_id, score, support, rank FROM (
   WHERE score >= 0.3 AND support >= 100) r
 WHERE rank <= 10
 """
+
+MOVIE_NEIGHBOURS_ADJUSTED_COSINE_SQL = f"""
+SELECT movie_id, neighbor_id, score, support, rank FROM (
+  SELECT movie_id, neighbor_id, score, support,
+         CAST(row_number() OVER (PARTITION BY movie_id ORDER BY score DESC, neighbor_id) AS INT) AS rank
+  FROM (SELECT movie_a AS movie_id, movie_b AS neighbor_id, score, support FROM ({MOVIE_SIMILARITY_ADJUSTED_COSINE_SQL}) p
+        UNION ALL
+        SELECT movie_b, movie_a, score, support FROM ({MOVIE_SIMILARITY_ADJUSTED_COSINE_SQL}) q) u
+  WHERE score > 0.6 AND support > 60) r
+WHERE rank <= 10
+"""

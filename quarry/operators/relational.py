@@ -1,5 +1,5 @@
 """Relational building blocks shared by the jobs: lookups, ranks, top-k,
-minimum rows, cogroup and set operations.
+minimum rows and cogroup.
 
 All of them are plain DataFrame plans. The only eager step is the row count
 that guards a broadcast, taken on the dimension side only.
@@ -174,18 +174,3 @@ def cogroup(
         F.coalesce(F.col(left_name), empty_l).alias(left_name),
         F.coalesce(F.col(right_name), empty_r).alias(right_name),
     )
-
-
-def except_rows(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Distinct rows of ``left`` that are not in ``right`` (SQL EXCEPT DISTINCT)."""
-    return left.subtract(right)
-
-
-def union_rows(left: DataFrame, right: DataFrame) -> DataFrame:
-    """All rows of both, duplicates kept, matched by column name."""
-    return left.unionByName(right)
-
-
-def intersect_rows(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Distinct rows present in both (SQL INTERSECT DISTINCT)."""
-    return left.intersect(right)

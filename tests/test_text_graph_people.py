@@ -45,3 +45,10 @@ def test_mean_rounding_and_percent_label(spark):
                                            percent_label(F.col("p"), F.col("w")).alias("pct")).collect()]
     # 2138/8 = 267.25; 201/200 = 1.005 rounds up; -2.5 rounds away from zero; n = 0 gives NULL
     assert got == [(267.25, "6.2%"), (1.01, "33.3%"), (-2.5, "0.0%"), (None, "66.7%")]
+
+
+def test_words_array(spark):
+    from quarry.functions.text import words
+
+    df = spark.createDataFrame([("Hello, WORLD_1 -- it's",), (None,)], "value string")
+    assert [r.w for r in df.select(words("value").alias("w")).collect()] == [["hello", "world_1", "it", "s"], []]

@@ -63,6 +63,10 @@ def test_failure_rate_batch(spark):
     assert got == {"GET /admin": (2, 1, "50.0%"), "POST /admin": (1, 0, "0.0%"), "GET /admin/login": (2, 2, "100.0%")}
     windows = lg.windowed_failure_rate(reqs).collect()
     assert sum(r.requests for r in windows) == 2 * 5  # every timed admin request is in two windows
+    # 16:00:05 lies on a window edge: it opens [16:00:05, 16:00:15) and is still in [16:00:00, 16:00:10)
+    get_admin = {(str(r.window_start), str(r.window_end)): r.requests for r in windows if r.method_url == "GET /admin"}
+    assert get_admin[("2025-01-14 16:00:05", "2025-01-14 16:00:15")] == 1
+    assert get_admin[("2025-01-14 16:00:00", "2025-01-14 16:00:10")] == 2
 
 
 def test_stream_restart_and_late_file_equal_batch(spark, scratch):

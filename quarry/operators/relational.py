@@ -17,7 +17,7 @@ from quarry.session import checkpoint_root
 
 # A dimension at or below this many rows is broadcast to every task; above it
 # the join shuffles both sides and adaptive execution splits skewed keys.
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_ROWS = 1_000_000
 
 
 def checked_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

@@ -16,9 +16,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job outputs.
 
     Read from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint directory). Only when neither is set, as in a local test
-    session, a private folder is created and registered as the checkpoint
-    directory so that ``DataFrame.checkpoint()`` works too.
+    checkpoint directory). Only a local-mode session without either (a test
+    or a laptop) gets a private folder, registered as the checkpoint
+    directory so that ``DataFrame.checkpoint()`` works too; on a cluster the
+    setting is required, since every executor must reach the folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -28,6 +29,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="quarry-checkpoints-"))
     return sc.getCheckpointDir()
 

@@ -32,6 +32,7 @@ def test_unicode_words_match_python_regex(spark, data_root):
 
 
 def test_node_degree_edge_cases(spark):
+    # made-up adjacency lines, including blank and malformed ones
     lines = spark.createDataFrame(
         [("5",), ("5 1  2 ",), ("  7 7 7",), ("",), ("   ",), ("x 1 2",), ("99999999999999999999 1",), ("\t8\t1",)],
         "value string")

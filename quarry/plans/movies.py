@@ -199,6 +199,18 @@ def movie_cogroup(spark: SparkSession, base: str) -> DataFrame:
     ).select("movie_id", "ratings", "titles")
 
 
+MOVIE_COGROUP_SQL = """
+SELECT coalesce(r.movie_id, t.movie_id) AS movie_id,
+       coalesce(r.ratings, CAST([] AS INTEGER[])) AS ratings,
+       coalesce(t.titles, CAST([] AS VARCHAR[])) AS titles
+FROM (SELECT movie_id, list(rating ORDER BY rating) FILTER (WHERE rating IS NOT NULL) AS ratings
+      FROM movie_ratings WHERE movie_id IS NOT NULL GROUP BY movie_id) r
+FULL OUTER JOIN (SELECT movie_id, list(title ORDER BY title) FILTER (WHERE title IS NOT NULL) AS titles
+                 FROM movie_titles WHERE movie_id IS NOT NULL GROUP BY movie_id) t
+  ON r.movie_id = t.movie_id
+"""
+
+
 def _period_flags(r: DataFrame) -> DataFrame:
     t = F.col("rated_at")
     early = (t >= EARLY_START) & (t < LATE_START)
@@ -383,6 +395,9 @@ def ratings_export_json(spark: SparkSession, base: str, out: str | None = None)
     return read_json(spark, out, RATINGS_SCHEMA)
 
 
+RATINGS_EXPORT_JSON_SQL = "SELECT user_id, movie_id, rating, rated_at FROM movie_ratings"
+
+
 # --- similarity -------------------------------------------------------------------
 
 

@@ -40,21 +40,22 @@ def lookup_labels(
     *,
     on: str | None = None,
     alias: str | None = None,
-    max_rows: int = BROADCAST_MAX_ROWS,
+    max_rows: int | None = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Attach ``dim[label]`` to each row of ``df`` by equal key; NULL when missing.
 
     ``key`` names the column of ``dim``; ``on`` the column of ``df`` (same
     name by default). ``dim`` must hold at most one row per key. Every row of
-    ``df`` is kept, including those with a NULL or unknown key.
+    ``df`` is kept, including those with a NULL or unknown key. ``dim`` is
+    broadcast after a size check against ``max_rows``; pass ``None`` when the
+    caller has already decided (for example with :func:`checked_broadcast`).
     """
     on = on or key
     alias = alias or label
     lookup = dim.select(F.col(key).alias("_lk_key"), F.col(label).alias(alias))
-    return (
-        df.join(checked_broadcast(lookup, max_rows), F.col(on) == F.col("_lk_key"), "left")
-        .drop("_lk_key")
-    )
+    if max_rows is not None:
+        lookup = checked_broadcast(lookup, max_rows)
+    return df.join(lookup, F.col(on) == F.col("_lk_key"), "left").drop("_lk_key")
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank: str = "rank") -> DataFrame:

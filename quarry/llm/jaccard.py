@@ -1,9 +1,9 @@
 """Groups of documents whose sets of word shingles are alike (Jaccard similarity).
 
 Documents with equal sets form a class, of which one member is compared.
-Classes meet where one of their min-hashes agrees: two sets of similarity ``s``
-miss each other on all of ``m`` min-hashes with probability (1 - s)**m, and
-``m`` is chosen to bring that below LOST for the least similarity that links.
+Classes meet where both min-hashes of a pair agree: two sets of similarity ``s``
+miss each other on all of ``m`` pairs with probability (1 - s**2)**m, and ``m``
+is chosen to bring that below LOST for the least similarity that links.
 
 Where classes meet, signature trees find the links. A leaf holds a few sets of
 similar size with a bitmap of each; a node holds its size range and the bitmaps
@@ -12,7 +12,7 @@ nodes is passed over if their sizes, or the tokens that one side must lack,
 leave no room for enough overlap, or if all their members are in one group
 already. What is left is compared exactly.
 
-The first min-hash links most copies; the others are only used where they bring
+The first pair links most copies; the others are only used where they bring
 together classes of different groups.
 """
 
@@ -72,11 +72,11 @@ class Shingles:
 
 
 def _signatures(length: int, hashes: int):
-    """Set size, set digest and min-hashes of each row."""
+    """Set size, set digest and pairs of min-hashes of each row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = Shingles(length)
-        seeds = mix(np.arange(1, hashes + 1, dtype=np.uint64))
+        seeds = mix(np.arange(1, 2 * hashes + 1, dtype=np.uint64)).reshape(-1, 2)
         for batch in batches:
             for lo, hi, data, offsets in text_pieces(batch.column("text")):
                 sets, bounds = shingles.read(data, offsets)
@@ -87,8 +87,10 @@ def _signatures(length: int, hashes: int):
                 for column, seed in zip(columns, (1, 2)):
                     column[some] = fold(np.add, mix(sets + np.uint64(seed)))
                 low = np.zeros((len(size), hashes), dtype=np.uint64)
-                for k, seed in enumerate(seeds):
-                    low[some, k] = fold(np.minimum, mix(sets ^ seed))
+                for k, (a, b) in enumerate(seeds):
+                    # The sets hold evenly spread hashes, so a product with an odd number orders them anew.
+                    one, two = (fold(np.minimum, sets * (seed | np.uint64(1))) for seed in (a, b))
+                    low[some, k] = mix(one ^ mix(two))
                 lows = pa.ListArray.from_arrays(np.arange(0, low.size + 1, hashes, dtype=np.int32), low.ravel().view(np.int64))
                 keep = [batch.column(c).slice(lo, hi - lo) for c in ("doc_id", "text_hash")]
                 yield pa.RecordBatch.from_arrays(
@@ -207,14 +209,14 @@ def _links(length: int, percent: int):
 
 
 def _meetings(classes: DataFrame, hashes: range) -> DataFrame:
-    """(cell, doc_id, text_hash, component): classes of different groups that share one of the min-hashes."""
+    """(cell, doc_id, text_hash, component): classes of different groups that share one of the pairs of min-hashes."""
     keys = classes.select("doc_id", "text_hash", "component", F.explode(F.array(*(F.struct(F.lit(k).alias("k"), F.col("lows")[k].alias("low")) for k in hashes))).alias("key"))
     met = keys.groupBy("key").agg(F.count("*").alias("members"), F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b")
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     rows = keys.join(met, "key").withColumn("blocks", blocks).withColumn("own", own).select("*", other)
-    return rows.select(F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "doc_id", "text_hash", "component")
+    return rows.select(F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "doc_id", "text_hash", "component").distinct()
 
 
 def similar_groups(docs: DataFrame, length: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
@@ -227,7 +229,7 @@ def similar_groups(docs: DataFrame, length: int = SHINGLE, percent: int = PERCEN
     NULL group. Other columns are ignored.
     """
     spark = docs.sparkSession
-    n_hashes = math.ceil(math.log(LOST) / math.log(1 - percent / 100))
+    n_hashes = math.ceil(math.log(LOST) / math.log(1 - (percent / 100) ** 2))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).withColumn("text_hash", F.xxhash64("text"))
     fields = "doc_id long, text_hash long, size long, h1 long, h2 long, lows array<long>"
     texts.mapInArrow(_signatures(length, n_hashes), fields).write.parquet(path := fresh_dir(spark, "signatures"))
@@ -235,11 +237,14 @@ def similar_groups(docs: DataFrame, length: int = SHINGLE, percent: int = PERCEN
     same = ["size", "h1", "h2"]
     one = F.min(F.struct("doc_id", "text_hash", "lows")).alias("one")
     classes = rows.where("size > 0 and doc_id is not null").groupBy(*same).agg(one).select(*same, "one.*").withColumn("component", F.col("doc_id"))
+    shards = max(64, (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES)
     links = None
     for hashes in (range(1), range(1, n_hashes)):
+        classes.write.parquet(path := fresh_dir(spark, "classes"))
+        classes = spark.read.parquet(path)
         meetings = _meetings(classes, hashes)
-        shards = F.pmod("cell", F.lit(max(64, (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES))).alias("shard")
-        members = texts.join(meetings, ["doc_id", "text_hash"]).dropDuplicates(["cell", "doc_id"]).select(shards, "cell", "doc_id", "component", "text")
+        shard = F.pmod("cell", F.lit(shards)).alias("shard")
+        members = texts.join(meetings, ["doc_id", "text_hash"]).select(shard, "cell", "doc_id", "component", "text")
         found = members.groupBy("shard").applyInArrow(_links(length, percent), "u long, v long")
         links = found if links is None else links.union(found)
         found = connected_components(links)

@@ -139,7 +139,7 @@ def find_licenses(docs: DataFrame) -> DataFrame:
         .groupBy("row", "doc_id", "n_words", "template", "runs", "drift", "label", "span")
         .agg(F.least(F.lit(1.0), F.sum("votes") / F.col("runs")).alias("covered"), F.min("start").alias("start"))
     )
-    counts = F.col("covered") >= F.when(F.col("drift") == 0, 1.0).otherwise(COVERED)
+    counts = F.col("template").isNotNull() & (F.col("covered") >= F.when(F.col("drift") == 0, 1.0).otherwise(COVERED))
     place = F.when(counts, F.struct("start", (F.col("drift") == 0).alias("phrase"), "covered", "label"))
     return spans.groupBy("row", "doc_id", "n_words").agg(F.array_sort(F.collect_list(place)).alias("places")).drop("row")
 

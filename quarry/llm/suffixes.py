@@ -35,7 +35,7 @@ from quarry.session import fresh_dir, read_table
 LENGTH = 200
 ANCHOR = 48
 #: Snippets that one shard sorts, about, as bytes of the corpus.
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 2 << 20
 
 #: A byte that no UTF-8 text holds; it stands between snippets.
 BETWEEN = b"\xff"

@@ -20,7 +20,9 @@ def mean_rounded(total: Column, count: Column, digits: int = 2) -> Column:
     scale = 10 ** digits
     t = total.cast("decimal(38,0)")
     n = count.cast("decimal(38,0)")
-    q = F.floor((F.abs(t) * (2 * scale) + n) / (n * 2))
+    # Decimal division keeps few places, so the remainder goes first and the quotient is whole.
+    part, whole = F.abs(t) * (2 * scale) + n, n * 2
+    q = F.round((part - part % whole) / whole)
     signed = F.when(t < 0, -q).otherwise(q)
     return F.when(count > 0, (signed / F.lit(scale)).cast("double"))
 

@@ -1,45 +1,24 @@
 """Python functions applied to columns, for logic built-in expressions lack.
 
-Both helpers are vectorised (pandas in, pandas out, Arrow batches between the
-JVM and Python). For label lookups prefer a join
+They are vectorised (pandas in, pandas out, Arrow batches between the JVM and
+Python). For label lookups prefer a join
 (:func:`quarry.operators.relational.lookup_labels`), which stays in the JVM.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from quarry.session import ship_by_value
 
-# The lookup function runs in Python workers; ship this module's code with it.
+# The functions run in Python workers; ship this module's code with it.
 ship_by_value(sys.modules[__name__])
 
-# A dictionary shipped to every task must stay small.
-MAX_DICT_ENTRIES = 1_000_000
-
-
-def map_with_dict(spark: SparkSession, col: Column | str, mapping: Mapping, return_type: str = "string") -> Column:
-    """Map each value of ``col`` through ``mapping``; values not in it give NULL.
-
-    The dictionary is sent once per executor as a broadcast variable, and
-    only when it holds at most :data:`MAX_DICT_ENTRIES` entries.
-    """
-    if len(mapping) > MAX_DICT_ENTRIES:
-        raise ValueError(f"dictionary of {len(mapping)} entries is too large to broadcast; join a table instead")
-    shared = spark.sparkContext.broadcast(dict(mapping))
-
-    def lookup(values: pd.Series) -> pd.Series:
-        table = shared.value
-        return values.map(lambda v: table.get(v) if v is not None and not pd.isna(v) else None)
-
-    column = F.col(col) if isinstance(col, str) else col
-    return F.pandas_udf(lookup, return_type)(column)
-
 
 def register_sql_function(spark: SparkSession, name: str, fn: Callable[[pd.Series], pd.Series],
                           return_type: str) -> None:

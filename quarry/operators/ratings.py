@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.relational import checked_broadcast
 
 MIN_RATING = 1
 MAX_RATING = 5
@@ -76,11 +75,10 @@ def rating_reject_reason(
     """Add ``reason``: the first failing check of each row, NULL when it passes.
 
     Checks in order: NULL movie, NULL rating, rating outside 1..5, movie id
-    absent from ``catalogue``. The catalogue's ids are broadcast when their
-    count is small enough; otherwise the join shuffles.
+    absent from ``catalogue``.
     """
     known = catalogue.select(F.col(movie).alias("_known")).where(F.col("_known").isNotNull()).distinct()
-    joined = ratings.join(checked_broadcast(known), F.col(movie) == F.col("_known"), "left")
+    joined = ratings.join(known, F.col(movie) == F.col("_known"), "left")
     why = (
         F.when(F.col(movie).isNull(), F.lit("null_movie"))
         .when(F.col(rating).isNull(), F.lit("null_rating"))

@@ -1,8 +1,7 @@
 """Relational building blocks shared by the jobs: lookups, ranks, top-k,
 minimum rows and cogroup.
 
-All of them are plain DataFrame plans. The only eager step is the row count
-that guards a broadcast, taken on the dimension side only.
+All of them are plain DataFrame plans.
 """
 
 from __future__ import annotations
@@ -15,22 +14,6 @@ from pyspark.sql.types import ArrayType
 
 from quarry.session import checkpoint_root
 
-# A dimension at or below this many rows is broadcast to every task; above it
-# the join shuffles both sides and adaptive execution splits skewed keys.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def checked_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``dim`` marked for broadcast when its row count is at most ``max_rows``.
-
-    The count runs on the (small) dimension side only. Beyond the limit the
-    DataFrame is returned unmarked and Spark plans a shuffle join, where
-    adaptive skew handling splits hot keys of the large side.
-    """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
-
 
 def lookup_labels(
     df: DataFrame,
@@ -40,21 +23,17 @@ def lookup_labels(
     *,
     on: str | None = None,
     alias: str | None = None,
-    max_rows: int | None = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Attach ``dim[label]`` to each row of ``df`` by equal key; NULL when missing.
 
     ``key`` names the column of ``dim``; ``on`` the column of ``df`` (same
     name by default). ``dim`` must hold at most one row per key. Every row of
-    ``df`` is kept, including those with a NULL or unknown key. ``dim`` is
-    broadcast after a size check against ``max_rows``; pass ``None`` when the
-    caller has already decided (for example with :func:`checked_broadcast`).
+    ``df`` is kept, including those with a NULL or unknown key. Spark
+    broadcasts ``dim`` if its measured size allows.
     """
     on = on or key
     alias = alias or label
     lookup = dim.select(F.col(key).alias("_lk_key"), F.col(label).alias(alias))
-    if max_rows is not None:
-        lookup = checked_broadcast(lookup, max_rows)
     return df.join(lookup, F.col(on) == F.col("_lk_key"), "left").drop("_lk_key")
 
 

@@ -4,7 +4,9 @@ of a delivered log file, with its file name and line number)."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quarry.functions.numeric import percent_label
 from quarry.session import read_table
 from quarry.streaming import logs as lg
 
@@ -61,3 +63,17 @@ SELECT file_name, line_no, line FROM ({LOG_PARSED_SQL}) p WHERE n_fields < 5
 REQUEST_STATUS_COUNTS_SQL = f"""
 SELECT method_url, status, count(*) AS n FROM ({ACCESS_LOG_REQUESTS_SQL}) r GROUP BY method_url, status
 """
+
+
+def admin_failure_rate_by_client(spark: SparkSession, base: str) -> DataFrame:
+    """Share of failed admin requests of each client address, and its part in all failures.
+
+    Requests without an address share one row with a NULL address.
+    """
+    ip = F.when(F.col("ip") != "", F.col("ip")).alias("ip")
+    flagged = lg.flag_failures(access_log_requests(spark, base))
+    clients = flagged.groupBy(ip).agg(F.count("*").alias("requests"), F.sum("failed").cast("long").alias("failures"))
+    total = clients.agg(F.sum("failures").alias("_all"))
+    share = F.coalesce(F.try_divide(F.col("failures").cast("double"), F.col("_all").cast("double")), F.lit(0.0))
+    rows = clients.join(F.broadcast(total))  # one row
+    return rows.select("ip", "requests", "failures", percent_label(F.col("failures"), F.col("requests")).alias("failed_pct"), share.alias("failure_share"))

@@ -54,3 +54,20 @@ TOP_WORDS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY n DESC, word) AS INT) AS rank, word, n
 FROM ({WORD_COUNT_SQL}) c ORDER BY n DESC, word LIMIT 20
 """
+
+
+def word_count_by_book(spark: SparkSession, base: str) -> DataFrame:
+    """Occurrences of each word in each book, and their share of the book's words."""
+    lines = read_table(spark, base, "book_lines")
+    words = lines.select("book_id", F.explode(F.split("value", ASCII_NON_WORD)).alias("word")).where("word <> ''")
+    counts = words.groupBy("book_id", F.lower("word").alias("word")).agg(F.count("*").alias("n"))
+    totals = counts.groupBy("book_id").agg(F.sum("n").alias("_all"))
+    return counts.join(totals, "book_id").select("book_id", "word", "n", (F.col("n") / F.col("_all")).alias("share"))
+
+
+WORD_COUNT_BY_BOOK_SQL = r"""
+SELECT book_id, word, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY book_id) AS share
+FROM (SELECT book_id, lower(unnest(regexp_split_to_array(value, '[^A-Za-z0-9_]+'))) AS word FROM book_lines
+      WHERE value IS NOT NULL) t
+WHERE word <> '' GROUP BY book_id, word
+"""

@@ -117,3 +117,27 @@ CROSS JOIN (VALUES ('TMAX'), ('TMIN'), ('PRCP'), ('SNWD'), ('TAVG')) m(measure_t
 LEFT JOIN weather_readings w ON w.station_id = s.station_id AND w.measure_type = m.measure_type
 GROUP BY s.station_id, m.measure_type
 """
+
+
+def station_yearly_extremes(spark: SparkSession, base: str) -> DataFrame:
+    """Coldest TMIN and hottest TMAX of each station and year; days that no calendar has don't count."""
+    rows = read_table(spark, base, "weather_readings").where(_present() & F.col("measure_type").isin("TMIN", "TMAX"))
+    day = F.lpad(F.col("ymd").cast("string"), 8, "0")
+    date = F.concat_ws("-", F.substring(day, 1, 4), F.substring(day, 5, 2), F.substring(day, 7, 2)).try_cast("date")
+    of = lambda measure: F.when(F.col("measure_type") == measure, F.col("temperature"))
+    return (
+        rows.where((F.length(F.col("ymd").cast("string")) <= 8) & date.isNotNull())
+        .groupBy("station_id", F.floor(F.col("ymd") / 10000).cast("int").alias("year"))
+        .agg(F.min(of("TMIN")).alias("min_temperature"), F.max(of("TMAX")).alias("max_temperature"))
+    )
+
+
+STATION_YEARLY_EXTREMES_SQL = """
+SELECT station_id, CAST(ymd // 10000 AS INT) AS year,
+       min(temperature) FILTER (measure_type = 'TMIN') AS min_temperature,
+       max(temperature) FILTER (measure_type = 'TMAX') AS max_temperature
+FROM weather_readings
+WHERE measure_type IN ('TMIN', 'TMAX') AND temperature IS NOT NULL AND temperature <> -9999
+  AND try_strptime(CAST(ymd AS VARCHAR), '%Y%m%d') IS NOT NULL
+GROUP BY ALL
+"""

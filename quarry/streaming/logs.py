@@ -60,6 +60,9 @@ def read_log_files(spark: SparkSession, path: str, glob: str = LOG_FILE_GLOB, st
     """
     reader = spark.readStream if streaming else spark.read
     reader = reader.format("text").option("wholetext", True).option("pathGlobFilter", glob)
+    if streaming:
+        # Spark's default leaves out files a week older than the newest; late files count here.
+        reader = reader.option("maxFileAge", "36500d")
     if streaming and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     with scoped_conf(spark, _LISTING, listing_parallelism(spark)):
@@ -241,6 +244,8 @@ def publish_snapshot(stream: DataFrame, out: str, checkpoint: str, available_now
 
 def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> None:
     """Wait until an available-now query has read everything, then raise its error if any."""
-    query.awaitTermination(timeout_s)
+    if query.awaitTermination(timeout_s) is False:
+        query.stop()
+        raise TimeoutError(f"the stream has not read all input within {timeout_s} seconds")
     if query.exception() is not None:
         raise query.exception()

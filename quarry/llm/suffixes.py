@@ -164,17 +164,19 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, anchor: int =
     rows = into_chunks(docs)
     listed = rows.select("chunk", "text").mapInArrow(_listed(length, anchor), "chunk int, anchor long, snippet long")
     by_anchor, by_snippet = Window.partitionBy("anchor"), Window.partitionBy("anchor", "snippet")
-    met = listed.withColumn("met", F.count("*").over(by_anchor)).where("met > 1")
-    met = met.select("chunk", "anchor", "snippet", F.count("*").over(by_snippet).alias("copies"), (F.min("chunk").over(by_snippet) == F.col("chunk")).alias("asked"))
+    # Repeats are counted where they are found, so a very common snippet is a row for each chunk.
+    listed = listed.groupBy("chunk", "anchor", "snippet").agg(F.count("*").alias("n"))
+    met = listed.withColumn("met", F.sum("n").over(by_anchor)).where("met > 1")
+    met = met.select("chunk", "anchor", "snippet", F.sum("n").over(by_snippet).alias("copies"), (F.min("chunk").over(by_snippet) == F.col("chunk")).alias("asked"))
     met.write.parquet(path := fresh_dir(spark, "snippets"))
     met = spark.read.parquet(path)
 
     by_chunk = rows.groupBy("chunk")
-    asked = met.where("asked").drop("asked").distinct()
+    asked = met.where("asked").drop("asked")
     fetched = by_chunk.cogroup(asked.groupBy("chunk")).applyInArrow(_fetched(length, anchor), "anchor long, snippet long, copies long, content binary")
     shards = max(64, (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES)
     found = fetched.groupBy(F.pmod("anchor", F.lit(shards)).alias("shard")).applyInArrow(_sorted(length), "snippet long, begin long, end long")
-    places = met.select("chunk", "snippet").distinct().join(found, "snippet")
+    places = met.select("chunk", "snippet").join(found, "snippet")
     return by_chunk.cogroup(places.groupBy("chunk")).applyInArrow(
         _without_strings(length, anchor), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )

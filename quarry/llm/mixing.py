@@ -26,10 +26,14 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: Weights that sources get in turn, and the most times that a document is taken.
 WEIGHTS = (1, 2, 3)
 MOST_TIMES = 3
-#: Levels of the splitting tree (shards are two to this power), words in a block, about, and the seed of all draws.
+#: Levels of the splitting tree (shards are two to this power), and the seed of all draws.
 LEVELS = 4
-BLOCK_WORDS = 200_000
 SEED = 20240229
+#: Words in a block, about. Beyond MOST_BLOCKS blocks they grow instead, so that the tree stays small on any corpus.
+BLOCK_WORDS = 200_000
+MOST_BLOCKS = 100_000
+#: Words of a shard that are shuffled and sorted in one task, about.
+PIECE_WORDS = 10_000_000
 
 
 def _order(*columns: str | Column) -> Column:
@@ -60,7 +64,9 @@ def source_targets(sizes: DataFrame) -> DataFrame:
 
 def _passes(sized: DataFrame, targets: DataFrame) -> DataFrame:
     """Times that each document is taken, and its block."""
-    blocks = F.greatest(F.lit(1), F.ceil(F.col("source_size") / BLOCK_WORDS)).cast("long")
+    targets = targets.withColumn("all_words", F.sum("source_size").over(Window.partitionBy()))
+    block_words = F.greatest(F.lit(BLOCK_WORDS), F.col("all_words") / MOST_BLOCKS)
+    blocks = F.greatest(F.lit(1), F.ceil(F.col("source_size") / block_words)).cast("long")
     same_source = sized.source.eqNullSafe(targets.source)
     rows = sized.join(F.broadcast(targets), same_source).drop(targets.source)
     rows = rows.withColumn("order", _order("doc_id", "text_hash", F.lit("order"))).withColumn(
@@ -93,8 +99,8 @@ def plan_mix(docs: DataFrame, levels: int = LEVELS) -> tuple[DataFrame, DataFram
     """What the mix takes, and the sizes behind it.
 
     The first frame has a row for each time that a document is taken: doc_id,
-    text_hash, copy, shard, and position, the order within the shard. The
-    second has a row for each input row: doc_id, text_hash, size, source_size
+    text_hash, copy, shard, position, the order within the shard, and piece, the
+    stretch of that order that one task can hold. The second has a row for each input row: doc_id, text_hash, size, source_size
     and target. Sizes are counted once and stored in the checkpoint folder.
     """
     spark = docs.sparkSession
@@ -112,8 +118,11 @@ def plan_mix(docs: DataFrame, levels: int = LEVELS) -> tuple[DataFrame, DataFram
         F.col("source").alias("_source"), F.col("block").alias("_block"), F.col("copy").alias("_copy"), "shard"
     )
     same = F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block")) & (F.col("copy") == F.col("_copy"))
-    mix = copies.join(dealt, same).select("doc_id", "text_hash", "size", "copy", "shard", _order("doc_id", "copy", F.lit("shuffle")).alias("position"))
-    return mix, taken
+    pieces = F.ceil(F.col("all_words") / (PIECE_WORDS << levels))
+    position = F.shiftrightunsigned(_order("doc_id", "copy", F.lit("shuffle")), 1)
+    mix = copies.join(dealt, same).withColumn("position", position)
+    mix = mix.withColumn("piece", F.floor(F.col("position") / F.lit(float(1 << 63)) * pieces))
+    return mix.select("doc_id", "text_hash", "size", "copy", "shard", "piece", "position"), taken
 
 
 def mix_sources(docs: DataFrame, levels: int = LEVELS) -> DataFrame:
@@ -124,10 +133,12 @@ def mix_sources(docs: DataFrame, levels: int = LEVELS) -> DataFrame:
     """
     mix, _ = plan_mix(docs, levels)
     # Repeated rows are fetched together, so they need one key for each time they are taken.
-    keys = mix.dropDuplicates(["doc_id", "text_hash", "copy"]).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "shard", "position")
+    keys = mix.dropDuplicates(["doc_id", "text_hash", "copy"]).select(
+        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("shard").alias("_shard"), F.col("piece").alias("_piece"), F.col("position").alias("_position")
+    )
     same = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
-    rows = docs.join(keys, same)
-    return rows.repartition("shard").sortWithinPartitions("shard", "position").select(*docs.columns)
+    rows = docs.join(keys, same).repartition("_shard", "_piece").sortWithinPartitions("_shard", "_position")
+    return rows.select(*docs.columns)
 
 
 def documents_mixed(spark: SparkSession, base: str) -> DataFrame:

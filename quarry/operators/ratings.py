@@ -28,25 +28,17 @@ def latest_ratings(
     """One row per (user, movie): its latest valid rating.
 
     A NULL time is older than any time; among rows at the same time the higher
-    rating wins, so exact repeats collapse to one. Expressed as a single
-    ``max(struct)`` hash aggregate: partial maxima are combined map-side, so a
-    pair repeated many times never gathers its rows in one task.
+    rating wins, so exact repeats collapse to one. Time and rating make one
+    decimal number, whose largest value a hash aggregate finds without a sort.
+    Partial results are combined before a shuffle, so a pair repeated many
+    times never gathers its rows in one task.
     """
-    newest = F.max(
-        F.struct(
-            F.coalesce(F.col(rated_at), F.lit(_OLDEST)).alias("t"),
-            F.col(rating).alias("r"),
-            F.col(rated_at).alias("at"),
-        )
-    )
+    time = F.coalesce(F.col(rated_at).cast("decimal(20,0)"), F.lit(_OLDEST).cast("decimal(20,0)"))
+    newest = time * F.lit(10).cast("decimal(2,0)") + F.col(rating).cast("decimal(3,2)")
     return (
         ratings.where(is_valid_rating(movie, rating))
         .groupBy(user, movie)
-        .agg(newest.alias("_m"))
-        .select(
-            F.col(user), F.col(movie),
-            F.col("_m.r").alias(rating), F.col("_m.at").alias(rated_at),
-        )
+        .agg(F.max_by(rating, newest).alias(rating), F.max_by(rated_at, newest).alias(rated_at))
     )
 
 

@@ -401,34 +401,51 @@ RATINGS_EXPORT_JSON_SQL = "SELECT user_id, movie_id, rating, rated_at FROM movie
 # --- similarity -------------------------------------------------------------------
 
 
-def _sizes(spark: SparkSession, base: str) -> tuple[int, int]:
-    """Bounds on distinct movies and rows of the effective ratings, from the raw scan."""
-    return sim.rating_sizes(_ratings(spark, base).select("movie_id"))
+def _by_user(spark: SparkSession, base: str) -> tuple[DataFrame, int]:
+    """Effective ratings in chunks of users, and the number of chunks.
+
+    The one shuffle by user serves the choice of the latest ratings and the
+    pairing of movies.
+    """
+    ratings = _ratings(spark, base)
+    chunks = sim.user_chunks(spark, ratings.count())
+    return _latest(ratings.repartition(chunks, "user_id")), chunks
+
+
+def _often_rated(ratings: DataFrame, least: int) -> DataFrame:
+    """Ratings of movies that have ``least`` or more; no other can reach that support in a pair."""
+    often = ratings.groupBy("movie_id").count().where(F.col("count") >= least).select("movie_id")
+    return ratings.join(often, "movie_id", "left_semi")
 
 
 def movie_similarity_pearson(spark: SparkSession, base: str) -> DataFrame:
     """Pearson similarity of every pair of movies with a common rater."""
-    return sim.pearson_similarity(_effective(spark, base), sizes=_sizes(spark, base))
+    effective, chunks = _by_user(spark, base)
+    return sim.pearson_similarity(effective, chunks=chunks)
 
 
 def movie_similarity_adjusted_cosine(spark: SparkSession, base: str) -> DataFrame:
     """Adjusted cosine (user-mean-centred) similarity of every co-rated pair."""
-    return sim.adjusted_cosine_similarity(_effective(spark, base), sizes=_sizes(spark, base))
+    effective, chunks = _by_user(spark, base)
+    return sim.adjusted_cosine_similarity(effective, chunks=chunks)
 
 
 def movie_similarity_euclidean(spark: SparkSession, base: str) -> DataFrame:
     """Euclidean-distance similarity of every co-rated pair."""
-    return sim.euclidean_similarity(_effective(spark, base), sizes=_sizes(spark, base))
+    effective, chunks = _by_user(spark, base)
+    return sim.euclidean_similarity(effective, chunks=chunks)
 
 
 def movie_co_liked(spark: SparkSession, base: str, min_rating: int = 4) -> DataFrame:
     """Number of users liking both movies, for every pair liked in common."""
-    return sim.co_liked(_effective(spark, base), min_rating, sizes=_sizes(spark, base))
+    effective, chunks = _by_user(spark, base)
+    return sim.co_liked(effective, min_rating, chunks=chunks)
 
 
 def movie_similarity_jaccard(spark: SparkSession, base: str, min_rating: int = 4) -> DataFrame:
     """Jaccard overlap of the liker sets of every pair liked in common."""
-    return sim.jaccard_similarity(_effective(spark, base), min_rating, sizes=_sizes(spark, base))
+    effective, chunks = _by_user(spark, base)
+    return sim.jaccard_similarity(effective, min_rating, chunks=chunks)
 
 
 def _recommend(spark: SparkSession, base: str, metric: str, target: int, **overrides) -> DataFrame:
@@ -470,7 +487,9 @@ def similar_movies_all_targets(spark: SparkSession, base: str, k: int = 10, out:
     Written to ``out`` (a fresh folder by default), replacing an earlier
     run, and returned read back.
     """
-    sims = sim.pearson_similarity(_effective(spark, base), sizes=_sizes(spark, base))
+    effective, chunks = _by_user(spark, base)
+    often = _often_rated(effective, sim.PRESETS["pearson"]["min_support"])
+    sims = sim.pearson_similarity(often, chunks=chunks)
     best = sim.nearest_neighbours(sims, k=k, **sim.PRESETS["pearson"])
     out = out or fresh_dir(spark, "neighbours-pearson")
     best.write.mode("overwrite").parquet(out)
@@ -482,7 +501,8 @@ def similar_movies_all_targets(spark: SparkSession, base: str, k: int = 10, out:
 def movie_neighbours_adjusted_cosine(spark: SparkSession, base: str, k: int = 10,
                                      out: str | None = None) -> DataFrame:
     """Top-``k`` adjusted-cosine neighbours of every movie (score > 0.6, support > 60), stored as a table."""
-    sims = sim.adjusted_cosine_similarity(_effective(spark, base), sizes=_sizes(spark, base))
+    effective, chunks = _by_user(spark, base)
+    sims = sim.adjusted_cosine_similarity(effective, chunks=chunks)
     best = sim.nearest_neighbours(sims, k=k, **sim.PRESETS["adjusted_cosine"])
     out = out or fresh_dir(spark, "neighbours-adjusted-cosine")
     best.write.mode("overwrite").parquet(out)
@@ -491,7 +511,26 @@ def movie_neighbours_adjusted_cosine(spark: SparkSession, base: str, k: int = 10
     )
 
 
-# Co-rating sums in SQL: the pair self-join, for checking the blocked product.
+def recommend_for_user(spark: SparkSession, base: str, user_id: int = 100000000, k: int = 10) -> DataFrame:
+    """The ``k`` unseen movies closest to what a user likes, with titles.
+
+    A movie's score is the sum of its Pearson scores (0.3 or more over 100 or
+    more common users) with the movies that the user rated 4 or 5. Scores are
+    ranked to six decimals, ties by the smaller id. A movie that the user rated
+    in any way, even invalidly, is not unseen.
+    """
+    effective, chunks = _by_user(spark, base)
+    preset = sim.PRESETS["pearson"]
+    pairs = sim.pearson_similarity(_often_rated(effective, preset["min_support"]), chunks=chunks)
+    close = pairs.where((F.col("score") >= preset["min_score"]) & (F.col("support") >= preset["min_support"]))
+    unseen = sim.unseen_by_user(_ratings(spark, base), effective, close, user_id)
+    best = top_k(unseen, [F.round("score", 6).desc(), F.col("movie_id").asc()], k)
+    return lookup_labels(best, _titles(spark, base), "movie_id", "title").select(
+        F.lit(user_id).cast("long").alias("user_id"), "movie_id", "title", "score", "n_likes", F.col("rank").cast("int").alias("rank")
+    )
+
+
+# Co-rating sums in SQL: the pair self-join, for checking the sums by user chunk.
 _PAIR_SUMS_SQL = """
 SELECT a.movie_id AS movie_a, b.movie_id AS movie_b, count(*) AS n,
        sum(a.{v}) AS sx, sum(b.{v}) AS sy, sum(a.{v} * b.{v}) AS sxy,
@@ -588,3 +627,18 @@ SELECT movie_id, neighbor_id, score, support, rank FROM (
   WHERE score > 0.6 AND support > 60) r
 WHERE rank <= 10
 """
+
+RECOMMEND_FOR_USER_SQL = f"""
+SELECT CAST(100000000 AS BIGINT) AS user_id, s.movie_id, t.title, s.score, s.n_likes,
+       CAST(row_number() OVER (ORDER BY round(s.score, 6) DESC, s.movie_id) AS INT) AS rank
+FROM (SELECT p.movie_id, sum(p.score) AS score, count(*) AS n_likes
+      FROM (SELECT movie_a AS liked, movie_b AS movie_id, score, support FROM ({MOVIE_SIMILARITY_PEARSON_SQL}) x
+            UNION ALL
+            SELECT movie_b, movie_a, score, support FROM ({MOVIE_SIMILARITY_PEARSON_SQL}) y) p
+      JOIN ({LATEST_RATINGS_SQL}) l ON l.movie_id = p.liked AND l.user_id = 100000000 AND l.rating >= 4
+      WHERE p.score >= 0.3 AND p.support >= 100
+        AND p.movie_id NOT IN (SELECT movie_id FROM movie_ratings WHERE user_id = 100000000 AND movie_id IS NOT NULL)
+      GROUP BY p.movie_id) s
+LEFT JOIN movie_titles t ON s.movie_id = t.movie_id
+ORDER BY round(s.score, 6) DESC, s.movie_id LIMIT 10
+"""

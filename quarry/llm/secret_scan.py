@@ -56,6 +56,12 @@ def _upper(z: float) -> float:
     return 0.5 * math.erfc(z / math.sqrt(2))
 
 
+def _log_chance(changes: int, places: int) -> float:
+    """Logarithm of the chance that an ordinary name changes in kind at ``changes`` of ``places``."""
+    ways = math.lgamma(places + 1) - math.lgamma(changes + 1) - math.lgamma(places - changes + 1)
+    return ways + changes * math.log(KIND_CHANGES) + (places - changes) * math.log(1 - KIND_CHANGES)
+
+
 def battery(token: str) -> tuple[float, float]:
     """P-values of ``token`` under "it is random" and under "it is an ordinary name"."""
     alphabet = next(a for a, fits in ENCODINGS if fits.match(token))
@@ -72,7 +78,7 @@ def battery(token: str) -> tuple[float, float]:
     tests = (_upper((even - k + 1) / spread), 2 * _upper(abs(runs - (n - 1) / 2) / (math.sqrt(n - 1) / 2)), 2 * _upper(abs(serial)))
     kinds = ["a" if c.islower() else "A" if c.isupper() else "0" if c.isdigit() else "+" for c in body]
     changes = sum(a != b for a, b in zip(kinds, kinds[1:]))
-    named = sum(math.comb(n - 1, j) * KIND_CHANGES**j * (1 - KIND_CHANGES) ** (n - 1 - j) for j in range(changes))
+    named = sum(math.exp(_log_chance(j, n - 1)) for j in range(changes))
     same = max(SAME_LETTER, 2 / k)
     repeats = _upper((k * (1 + (n - 1) * same) - n - even) / (spread * math.sqrt(k * same)))
     both = max(1e-300, max(0.0, 1 - named) * repeats)
@@ -81,7 +87,7 @@ def battery(token: str) -> tuple[float, float]:
 
 def random_tokens(tokens: list[str]) -> list[bool]:
     """Which of one document's tokens are reported as random."""
-    results = [battery(t) if len(t) < 1000 else (0.0, 1.0) for t in tokens]
+    results = [battery(t) for t in tokens]
     mean = sum(map(len, tokens)) / max(1, len(tokens))
     weighed = [p * mean / len(t) for t, (_, p) in zip(tokens, results)]
     limit = 0.0

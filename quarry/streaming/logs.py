@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,6 +37,9 @@ REQUEST_COLUMNS = ("file_name", "line_no", "ip", "event_time", "method_url", "st
 REJECT_COLUMNS = ("file_name", "line_no", "line")
 MIN_FIELDS = 5
 
+#: Snapshots of a running result that are kept; the oldest is written over.
+SNAPSHOTS = 8
+
 
 def glob_regex(glob: str) -> str:
     """A regex matching a whole file name against a glob (``?`` one char, ``*`` any run)."""
@@ -225,15 +229,34 @@ def append_to_table(stream: DataFrame, out: str, checkpoint: str, available_now:
     return _start(stream, writer, available_now)
 
 
+def _published(spark: SparkSession, out: str) -> int | None:
+    """Number of the newest complete snapshot under ``out``, if there is one."""
+    try:
+        numbers = spark.read.schema("number long").option("ignoreMissingFiles", "true").parquet(f"{out}/published")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return numbers.agg(F.max("number")).first()[0]
+
+
 def publish_snapshot(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """After every micro-batch, replace the table at ``out`` with the complete result.
+    """After every micro-batch, publish the complete result under ``out`` for :func:`read_snapshot`.
 
     Used for running aggregates without a watermark: every group may still
-    change, so the whole result table is written each time.
+    change, so the whole result table is written each time. A snapshot has a
+    folder of its own and is announced once it is complete, so readers always
+    find a whole table. The newest :data:`SNAPSHOTS` are kept, which is how many
+    micro-batches a reader may take. One stream writes to ``out`` at a time.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+        spark = batch.sparkSession
+        newest = _published(spark, out)
+        number = 0 if newest is None else newest + 1
+        place = number % SNAPSHOTS
+        batch.write.mode("overwrite").parquet(f"{out}/snapshot-{place}")
+        spark.range(number, number + 1, 1, 1).toDF("number").write.mode("overwrite").parquet(f"{out}/published/place={place}")
 
     writer = (
         stream.writeStream.outputMode("complete").foreachBatch(write_batch)
@@ -242,6 +265,14 @@ def publish_snapshot(stream: DataFrame, out: str, checkpoint: str, available_now
     return _start(stream, writer, available_now)
 
 
+def read_snapshot(spark: SparkSession, out: str) -> DataFrame:
+    """The newest complete table that :func:`publish_snapshot` has written under ``out``."""
+    newest = _published(spark, out)
+    if newest is None:
+        raise FileNotFoundError(f"no snapshot has been published under {out}")
+    return spark.read.parquet(f"{out}/snapshot-{newest % SNAPSHOTS}")
+
+
 def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> None:
     """Wait until an available-now query has read everything, then raise its error if any."""
     if query.awaitTermination(timeout_s) is False:

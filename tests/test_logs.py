@@ -1,6 +1,7 @@
 import os
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.streaming import logs as lg
@@ -91,10 +92,25 @@ def test_stream_restart_and_late_file_equal_batch(spark, scratch):
     batch = lg.requests(lg.parse_lines(lg.read_log_files(spark, src, streaming=False)))
     assert sorted(map(tuple, ingested.collect())) == sorted(map(tuple, batch.collect()))
     assert ingested.count() == 7
-    rate = {r.method_url: (r.requests, r.failures) for r in spark.read.parquet(out + "/rate").collect()}
+    rate = {r.method_url: (r.requests, r.failures) for r in lg.read_snapshot(spark, out + "/rate").collect()}
     assert rate["GET /admin"] == (3, 2)
 
 
+def test_an_unfinished_snapshot_is_not_read(spark, scratch):
+    src, out, ck = (os.path.join(scratch, name) for name in ("in", "out", "ck"))
+    os.makedirs(src)
+    with pytest.raises(FileNotFoundError):
+        lg.read_snapshot(spark, out)
+    for i, (name, content) in enumerate(FILES.items()):
+        _write(src, name, content, time.time() - 100 + i)
+    lines = lg.read_log_files(spark, src, max_files_per_trigger=1)
+    lg.run_to_end(lg.publish_snapshot(lg.failure_rate(lg.requests(lg.parse_lines(lines))), out, ck))
+    before = sorted(map(tuple, lg.read_snapshot(spark, out).collect()))
+    # a writer that stopped halfway leaves a folder that was never announced
+    spark.range(3).write.parquet(f"{out}/snapshot-{lg.SNAPSHOTS - 1}")
+    assert sorted(map(tuple, lg.read_snapshot(spark, out).collect())) == before != []
+
+
 def test_watermarked_windows_emit_once_and_drop_late_rows(spark, scratch):
     src, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
     os.makedirs(src)

@@ -12,8 +12,11 @@ How it works
        equal ones only once, and dealt to shards by their anchor, so that all
        places of a string meet in one shard.
     3. Each shard sorts the suffixes of its snippets by external induced
-       sorting, which finds the strings in common. They are marked in the
-       documents and removed.
+       sorting, which finds the strings in common.
+    4. An anchor in very many different snippets, such as one inside a common
+       line, would fill its shard. Strings around it are told apart by their own
+       hashes instead, which are counted over all chunks of the corpus.
+    5. Repeated strings are marked in the documents and removed.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from quarry.llm.arrays import LARGEST, RunHasher, byte_symbols, contains, covered, mix, sliding, text_pieces
-from quarry.llm.chunks import into_chunks
+from quarry.llm.chunks import into_chunks, recurring
 from quarry.llm.induced import Suffixes
 from quarry.session import fresh_dir, read_table
 
@@ -36,6 +39,8 @@ LENGTH = 200
 ANCHOR = 48
 #: Snippets that one shard sorts, about, as bytes of the corpus.
 SHARD_BYTES = 2 << 20
+#: Different snippets with one anchor that are sorted together, at most.
+MOST_SNIPPETS = 4096
 
 #: A byte that no UTF-8 text holds; it stands between snippets.
 BETWEEN = b"\xff"
@@ -98,7 +103,7 @@ def _fetched(length: int, anchor: int):
             got.append(place)
             content += [data[a:b].tobytes() for a, b in zip(snippets.first[at], snippets.last[at] + length)]
         rows = asked.take(pa.array(np.concatenate(got)))
-        return pa.table({"anchor": rows["anchor"], "snippet": rows["snippet"], "copies": rows["copies"], "content": pa.array(content, pa.binary())})
+        return rows.append_column("content", pa.array(content, pa.binary()))
 
     return run
 
@@ -124,6 +129,47 @@ def _sorted(length: int):
     return run
 
 
+def _strings(length: int, column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Of one piece of snippets after another: the hash at each place, whether a string starts there, its row, and its place in the row."""
+    hasher, symbols = RunHasher(), byte_symbols()
+    for lo, _, data, offsets in text_pieces(column):
+        hashes = hasher.runs(hasher.sums(symbols[data]), length)
+        size = np.diff(offsets)
+        row = np.repeat(np.arange(len(size)), size)[: len(hashes)]
+        place = np.arange(len(hashes)) - offsets[row]
+        yield hashes.view(np.int64), place + length <= size[row], lo + row, place
+
+
+def _counted(length: int):
+    """Hashes of the strings in snippets, each with the copies of its snippet."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chunks, copies = (batch.column(c).to_numpy() for c in ("chunk", "copies"))
+            for hashes, starts, row, _ in _strings(length, batch.column("content")):
+                row = row[starts]
+                yield pa.RecordBatch.from_arrays([pa.array(chunks[row]), pa.array(hashes[starts]), pa.array(copies[row])], ["chunk", "hash", "n"])
+
+    return run
+
+
+def _recognised(length: int):
+    """Where strings of known hashes start in each snippet of a chunk, as starts and ends of runs."""
+
+    def run(snippets: pa.Table, known: pa.Table) -> pa.Table:
+        wanted = np.sort(known.column("hash").to_numpy())
+        names = snippets.column("snippet").to_numpy()
+        found = [(names[:0], names[:0], names[:0])]
+        for hashes, starts, row, place in _strings(length, snippets.column("content")):
+            hit = starts & contains(wanted, hashes)
+            change = np.flatnonzero(np.diff(np.concatenate(([False], hit, [False])).astype(np.int8)))
+            first, last = change[::2], change[1::2] - 1
+            found.append((names[row[first]], place[first], place[last] + 1))
+        return pa.table(dict(zip(("snippet", "begin", "end"), map(np.concatenate, zip(*found)))))
+
+    return run
+
+
 def _without_strings(length: int, anchor: int):
     def run(docs: pa.Table, found: pa.Table) -> pa.Table:
         snippets = Snippets(length, anchor)
@@ -164,18 +210,29 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, anchor: int =
     rows = into_chunks(docs)
     listed = rows.select("chunk", "text").mapInArrow(_listed(length, anchor), "chunk int, anchor long, snippet long")
     by_anchor, by_snippet = Window.partitionBy("anchor"), Window.partitionBy("anchor", "snippet")
-    # Repeats are counted where they are found, so a very common snippet is a row for each chunk.
-    listed = listed.groupBy("chunk", "anchor", "snippet").agg(F.count("*").alias("n"))
-    met = listed.withColumn("met", F.sum("n").over(by_anchor)).where("met > 1")
+    # Repeats are counted where they are found, so a very common snippet or anchor is a row for each chunk.
+    listed.groupBy("chunk", "anchor", "snippet").agg(F.count("*").alias("n")).write.parquet(path := fresh_dir(spark, "listed"))
+    listed = spark.read.parquet(path)
+    anchors = listed.groupBy("chunk", "anchor").agg(F.sum("n").alias("n")).withColumn("met", F.sum("n").over(by_anchor)).where("met > 1")
+    met = listed.join(anchors.select("chunk", "anchor"), ["chunk", "anchor"])
     met = met.select("chunk", "anchor", "snippet", F.sum("n").over(by_snippet).alias("copies"), (F.min("chunk").over(by_snippet) == F.col("chunk")).alias("asked"))
     met.write.parquet(path := fresh_dir(spark, "snippets"))
     met = spark.read.parquet(path)
 
     by_chunk = rows.groupBy("chunk")
     asked = met.where("asked").drop("asked")
-    fetched = by_chunk.cogroup(asked.groupBy("chunk")).applyInArrow(_fetched(length, anchor), "anchor long, snippet long, copies long, content binary")
+    different = asked.groupBy("chunk", "anchor").agg(F.count("*").alias("n")).withColumn("different", F.sum("n").over(by_anchor))
+    common = different.where(F.col("different") > MOST_SNIPPETS).select("chunk", "anchor", F.lit(True).alias("common"))
+    asked = asked.join(common, ["chunk", "anchor"], "left").select("chunk", "anchor", "snippet", "copies", F.coalesce("common", F.lit(False)).alias("common"))
+    fields = "chunk int, anchor long, snippet long, copies long, common boolean, content binary"
+    by_chunk.cogroup(asked.groupBy("chunk")).applyInArrow(_fetched(length, anchor), fields).write.parquet(path := fresh_dir(spark, "contents"))
+    fetched = spark.read.parquet(path)
     shards = max(64, (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES)
-    found = fetched.groupBy(F.pmod("anchor", F.lit(shards)).alias("shard")).applyInArrow(_sorted(length), "snippet long, begin long, end long")
+    runs = "snippet long, begin long, end long"
+    found = fetched.where("not common").groupBy(F.pmod("anchor", F.lit(shards)).alias("shard")).applyInArrow(_sorted(length), runs)
+    crowded = fetched.where("common").select("chunk", "snippet", "copies", "content")
+    strings = crowded.mapInArrow(_counted(length), "chunk int, hash long, n long").groupBy("chunk", "hash").agg(F.sum("n").alias("n"))
+    found = found.union(crowded.groupBy("chunk").cogroup(recurring(strings).groupBy("chunk")).applyInArrow(_recognised(length), runs))
     places = met.select("chunk", "snippet").join(found, "snippet")
     return by_chunk.cogroup(places.groupBy("chunk")).applyInArrow(
         _without_strings(length, anchor), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"

@@ -2,7 +2,7 @@
 
 Known forms are assignments to a password-like name, access keys and long
 lower-case hex strings. Any other long token goes through a battery of tests in
-the encoding that its characters suggest (hex, base 32 or base 64):
+the encoding that its characters suggest (hex, base 32, 36, 62 or 64):
 
     * chi-squared: are the alphabet's characters used evenly?
     * runs: does the token change between the alphabet's halves as often as chance would?
@@ -32,7 +32,8 @@ ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?
 ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 LEAST_SECRET = 6
-TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
+#: '=' only pads a token's end; before more characters it stands between a name and its value, which may be shorter.
+TOKEN = r"(?:[A-Za-z0-9+/_-]{20,}|(?<==)[A-Za-z0-9+/_-]{12,})(?:={1,6}(?![A-Za-z0-9+/_=-]))?"
 
 KNOWN_KINDS = ("assign", "access", "hex")
 KINDS = (*KNOWN_KINDS, "random")
@@ -47,7 +48,11 @@ KIND_CHANGES = 0.1
 ENCODINGS = (
     ("0123456789abcdef", re.compile(r"[0-9a-f]+\Z")),
     ("0123456789ABCDEF", re.compile(r"[0-9A-F]+\Z")),
-    ("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", re.compile(r"[A-Z2-7]+\Z")),
+    ("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", re.compile(r"[A-Z2-7]+=*\Z")),
+    ("abcdefghijklmnopqrstuvwxyz234567", re.compile(r"[a-z2-7]+=*\Z")),
+    ("0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ", re.compile(r"[0-9A-Z]+\Z")),
+    ("0123456789abcdefghijklmnopqrstuvwxyz", re.compile(r"[0-9a-z]+\Z")),
+    ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", re.compile(r"[A-Za-z0-9]+\Z")),
     ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", re.compile(r"")),
 )
 

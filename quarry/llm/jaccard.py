@@ -14,6 +14,11 @@ already. What is left is compared exactly.
 
 The first pair links most copies; the others are only used where they bring
 together classes of different groups.
+
+Where very many classes meet, they are first compared in blocks, and a few
+guides among them join every block, so that a large group of near copies comes
+together without comparing all its blocks. Then only blocks of different groups
+meet.
 """
 
 from __future__ import annotations
@@ -39,6 +44,8 @@ LOST = 1e-11
 BITMAP_WORDS = 32
 LEAF = 64
 BLOCK = 4096
+#: Classes that join every block of a crowded meeting, about.
+GUIDES = 64
 #: Text that is compared in one task, about.
 SHARD_BYTES = 8 << 20
 
@@ -94,7 +101,7 @@ def _signatures(length: int, hashes: int):
                 lows = pa.ListArray.from_arrays(np.arange(0, low.size + 1, hashes, dtype=np.int32), low.ravel().view(np.int64))
                 keep = [batch.column(c).slice(lo, hi - lo) for c in ("doc_id", "text_hash")]
                 yield pa.RecordBatch.from_arrays(
-                    [*keep, pa.array(size), *(pa.array(c.view(np.int64)) for c in columns), lows], ["doc_id", "text_hash", "size", "h1", "h2", "lows"]
+                    [*keep, pa.array(np.diff(offsets)), pa.array(size), *(pa.array(c.view(np.int64)) for c in columns), lows], ["doc_id", "text_hash", "bytes", "size", "h1", "h2", "lows"]
                 )
 
     return run
@@ -208,15 +215,44 @@ def _links(length: int, percent: int):
     return run
 
 
-def _meetings(classes: DataFrame, hashes: range) -> DataFrame:
-    """(cell, doc_id, text_hash, component): classes of different groups that share one of the pairs of min-hashes."""
-    keys = classes.select("doc_id", "text_hash", "component", F.explode(F.array(*(F.struct(F.lit(k).alias("k"), F.col("lows")[k].alias("low")) for k in hashes))).alias("key"))
+MEMBER = ("doc_id", "text_hash", "bytes", "component")
+
+
+def _of_different_groups(keys: DataFrame) -> DataFrame:
+    """Rows (key, MEMBER) of keys that classes of different groups share, with the number of members."""
     met = keys.groupBy("key").agg(F.count("*").alias("members"), F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b")
+    return keys.join(met.select("key", "members"), "key")
+
+
+def _meetings(classes: DataFrame, hashes: range) -> DataFrame:
+    """(key, MEMBER, members): classes of different groups that share one of the pairs of min-hashes."""
+    pairs = F.explode(F.array(*(F.struct(F.lit(k).alias("k"), F.col("lows")[k].alias("low")) for k in hashes)))
+    return _of_different_groups(classes.select(*MEMBER, pairs.alias("pair")).select(F.xxhash64("pair").alias("key"), *MEMBER))
+
+
+def _within_blocks(met: DataFrame) -> DataFrame:
+    """(cell, MEMBER): each class in one block of its key, and guides in all; known groups of a crowded key send few."""
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
+    guide = F.pmod(F.xxhash64("doc_id", F.lit("guide")), "members") < GUIDES
     own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    rows = keys.join(met, "key").withColumn("blocks", blocks).withColumn("own", own).select("*", other)
-    return rows.select(F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "doc_id", "text_hash", "component").distinct()
+    block = F.explode(F.when(guide, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(own)))
+    sent = met.where((F.col("members") <= BLOCK) | (F.col("component") == F.col("doc_id")) | guide)
+    return sent.select("key", *MEMBER, block.alias("block")).select(F.xxhash64("key", "block").alias("cell"), *MEMBER)
+
+
+def _between_blocks(met: DataFrame) -> DataFrame:
+    """(cell, MEMBER): every two blocks of a key that hold different groups. Large groups have blocks of their own."""
+    sizes = met.groupBy("key", "component").agg(F.count("*").alias("size")).withColumn("group", F.when(F.col("size") > BLOCK, F.col("component")))
+    counts = sizes.groupBy("key", F.col("group")).agg(F.ceil(F.sum("size") / BLOCK).cast("int").alias("blocks"))
+    blocks = counts.select("key", "group", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    blocks = blocks.select("key", "group", F.xxhash64("group", "block").alias("own"))
+    others = blocks.select("key", F.col("group").alias("other_group"), F.col("own").alias("other"))
+    partners = blocks.join(others, "key").where("group is null or other_group is null or group <> other_group").select("key", "own", "other")
+    named = counts.select(F.col("key").alias("_key"), F.col("group").alias("_group"), "blocks")
+    sizes = sizes.join(named, (F.col("key") == F.col("_key")) & F.col("group").eqNullSafe(F.col("_group"))).select("key", "component", "group", "blocks")
+    own = F.xxhash64("group", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+    rows = met.join(sizes, ["key", "component"]).withColumn("own", own).join(partners, ["key", "own"])
+    return rows.select(F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), *MEMBER)
 
 
 def similar_groups(docs: DataFrame, length: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
@@ -231,26 +267,39 @@ def similar_groups(docs: DataFrame, length: int = SHINGLE, percent: int = PERCEN
     spark = docs.sparkSession
     n_hashes = math.ceil(math.log(LOST) / math.log(1 - (percent / 100) ** 2))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).withColumn("text_hash", F.xxhash64("text"))
-    fields = "doc_id long, text_hash long, size long, h1 long, h2 long, lows array<long>"
+    fields = "doc_id long, text_hash long, bytes long, size long, h1 long, h2 long, lows array<long>"
     texts.mapInArrow(_signatures(length, n_hashes), fields).write.parquet(path := fresh_dir(spark, "signatures"))
     rows = spark.read.parquet(path)
     same = ["size", "h1", "h2"]
-    one = F.min(F.struct("doc_id", "text_hash", "lows")).alias("one")
+    one = F.min(F.struct("doc_id", "text_hash", "bytes", "lows")).alias("one")
     classes = rows.where("size > 0 and doc_id is not null").groupBy(*same).agg(one).select(*same, "one.*").withColumn("component", F.col("doc_id"))
-    shards = max(64, (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES)
     links = None
-    for hashes in (range(1), range(1, n_hashes)):
-        classes.write.parquet(path := fresh_dir(spark, "classes"))
-        classes = spark.read.parquet(path)
-        meetings = _meetings(classes, hashes)
+
+    def compare(cells: DataFrame) -> DataFrame:
+        """Links among each cell's members and all before, as (doc_id, _group)."""
+        nonlocal links
+        shards = max(64, (cells.agg(F.sum("bytes")).first()[0] or 0) // SHARD_BYTES)
         shard = F.pmod("cell", F.lit(shards)).alias("shard")
-        members = texts.join(meetings, ["doc_id", "text_hash"]).select(shard, "cell", "doc_id", "component", "text")
+        members = texts.join(cells.drop("bytes"), ["doc_id", "text_hash"]).select(shard, "cell", "doc_id", "component", "text")
         found = members.groupBy("shard").applyInArrow(_links(length, percent), "u long, v long")
-        links = found if links is None else links.union(found)
-        found = connected_components(links)
+        found = connected_components(found if links is None else links.union(found))
         links = found.select(F.col("id").alias("u"), F.col("component").alias("v"))
-        groups = found.select(F.col("id").alias("doc_id"), F.col("component").alias("_group"))
-        classes = classes.join(groups, "doc_id", "left").withColumn("component", F.coalesce("_group", "component")).drop("_group")
+        return found.select(F.col("id").alias("doc_id"), F.col("component").alias("_group"))
+
+    def renamed(members: DataFrame, groups: DataFrame) -> DataFrame:
+        return members.join(groups, "doc_id", "left").withColumn("component", F.coalesce("_group", "component")).drop("_group")
+
+    for hashes in (range(1), range(1, n_hashes)):
+        classes.write.parquet(path := fresh_dir(spark, "classes"))
+        classes = spark.read.parquet(path)
+        _meetings(classes, hashes).write.parquet(path := fresh_dir(spark, "meetings"))
+        met = spark.read.parquet(path)
+        groups = compare(_within_blocks(met))
+        crowded = met.where(F.col("members") > BLOCK).drop("members")
+        if not crowded.isEmpty():
+            _of_different_groups(renamed(crowded, groups)).write.parquet(path := fresh_dir(spark, "crowded"))
+            groups = compare(_between_blocks(spark.read.parquet(path)))
+        classes = renamed(classes, groups)
     grouped = rows.join(classes.select(*same, "component"), same, "left")
     return grouped.select("doc_id", "text_hash", F.col("size").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
 

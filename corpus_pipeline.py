@@ -15,13 +15,19 @@ from quarry.session import fresh_dir, read_table
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Documents that the quality classifier, learnt on the labelled ones, does not reject."""
+    """Documents that the quality classifier, learnt on the labelled ones, does not reject, with all their columns."""
     machine = quality.learn(read_table(spark, base, "documents"), read_table(spark, base, "labels"))
-    return quality.score(docs, machine).where(F.col("score") >= quality.KEEP).drop("score")
+    own = "_" * (1 + max(map(len, docs.columns)))
+    scored = quality.score(docs.withColumnRenamed("score", own), machine).where(F.col("score") >= quality.KEEP)
+    return scored.drop("score").withColumnRenamed(own, "score").select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """One document of each group that shares 80 % of its five-word shingles: the one of smallest id."""
+    """One document of each group that shares 80 % of its five-word shingles: the one of smallest id.
+
+    Rows with the same id are one document and stay or go together; rows with
+    a NULL id are in no group and stay.
+    """
     groups = jaccard.similar_groups(docs, length=5, percent=80)
     first = groups.where("component_id = doc_id or doc_id is null").select("doc_id").distinct()
     return docs.join(first, docs.doc_id.eqNullSafe(first.doc_id), "left_semi")
@@ -30,6 +36,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFr
 def secrets_masked(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """All documents, with credentials in their texts masked and lengths counted anew."""
     masked = secret_scan.mask_secrets(docs)
+    if "n_chars" not in docs.columns:
+        return masked
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

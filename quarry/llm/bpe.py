@@ -33,7 +33,7 @@ WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 #: Bytes up to which a word's ranks are kept in an array.
 SHORT_WORD = 96
 #: Words after which a task forgets those it has merged, and words merged at once.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 MERGED_AT_ONCE = 1 << 14
 #: Characters of text encoded at once.
 TEXT_AT_ONCE = 1 << 21

@@ -133,11 +133,11 @@ def mix_sources(docs: DataFrame, levels: int = LEVELS) -> DataFrame:
     """
     mix, _ = plan_mix(docs, levels)
     # Repeated rows are fetched together, so they need one key for each time they are taken.
-    keys = mix.dropDuplicates(["doc_id", "text_hash", "copy"]).select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("shard").alias("_shard"), F.col("piece").alias("_piece"), F.col("position").alias("_position")
-    )
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
-    rows = docs.join(keys, same).repartition("_shard", "_piece").sortWithinPartitions("_shard", "_position")
+    free = "_" * (1 + max(map(len, docs.columns)))  # longer than any name of the table
+    doc_id, text_hash, shard, piece, position = (free + c for c in ("doc_id", "text_hash", "shard", "piece", "position"))
+    keys = mix.dropDuplicates(["doc_id", "text_hash", "copy"]).select("doc_id", "text_hash", "shard", "piece", "position").toDF(doc_id, text_hash, shard, piece, position)
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col(doc_id)) & (F.xxhash64("text") == F.col(text_hash))
+    rows = docs.join(keys, same).repartition(shard, piece).sortWithinPartitions(shard, position)
     return rows.select(*docs.columns)
 
 

@@ -102,6 +102,18 @@ def random_tokens(tokens: list[str]) -> list[bool]:
     return [p <= limit and fits >= NOT_RANDOM for p, (fits, _) in zip(weighed, results)]
 
 
+def apart(tokens: list[re.Match], spans: list[tuple[int, int, int]]) -> list[re.Match]:
+    """The tokens that no span (start, kind, end) touches. Tokens are in order and don't overlap."""
+    out, ordered, k, reach = [], sorted(spans), 0, 0
+    for m in tokens:
+        while k < len(ordered) and ordered[k][0] < m.end():
+            reach = max(reach, ordered[k][2])
+            k += 1
+        if reach <= m.start():
+            out.append(m)
+    return out
+
+
 class Scanner:
     def __init__(self) -> None:
         self.assignment = re.compile(ASSIGNMENT, re.I | re.A)
@@ -113,7 +125,7 @@ class Scanner:
         found += [(m.start(), 1, m.end()) for m in self.access.finditer(text)]
         found += [(m.start(), 2, m.end()) for m in self.hex.finditer(text)]
         free = [m for m in self.token.finditer(text) if not m[0].isalpha() or not (m[0].islower() or m[0].isupper() or m[0].istitle())]
-        free = [m for m in free if not any(a < m.end() and m.start() < b for a, _, b in found)]
+        free = apart(free, found)
         found += [(m.start(), 3, m.end()) for m, hit in zip(free, random_tokens([m[0] for m in free])) if hit]
         return sorted(found)
 

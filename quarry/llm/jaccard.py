@@ -13,7 +13,8 @@ leave no room for enough overlap, or if all their members are in one group
 already. What is left is compared exactly.
 
 The first pair links most copies; the others are only used where they bring
-together classes of different groups.
+together classes of different groups, and once for each set of classes. The
+texts of all classes that meet any other are fetched once and kept for both.
 
 Where very many classes meet, they are first compared in blocks, and a few
 guides among them join every block, so that a large group of near copies comes
@@ -28,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.arrays import RunHasher, byte_symbols, mix, text_pieces, word_spans
@@ -40,10 +41,11 @@ SHINGLE = 4
 PERCENT = 85
 #: Chance for a link of the least similarity to be lost.
 LOST = 1e-11
-#: 64-bit words of a bitmap, sets in a leaf, and classes that one task compares with each other.
+#: 64-bit words of a bitmap, sets in a leaf, and classes that one task compares with each other, with their text.
 BITMAP_WORDS = 32
 LEAF = 64
 BLOCK = 4096
+BLOCK_BYTES = 32 << 20
 #: Classes that join every block of a crowded meeting, about.
 GUIDES = 64
 #: Text that is compared in one task, about.
@@ -218,16 +220,23 @@ def _links(length: int, percent: int):
 MEMBER = ("doc_id", "text_hash", "bytes", "component")
 
 
+def _size() -> Column:
+    """Number of members, with those of very long texts counted several times."""
+    return F.ceil(F.sum(F.greatest(F.lit(1.0), F.col("bytes") * BLOCK / BLOCK_BYTES)))
+
+
 def _of_different_groups(keys: DataFrame) -> DataFrame:
-    """Rows (key, MEMBER) of keys that classes of different groups share, with the number of members."""
-    met = keys.groupBy("key").agg(F.count("*").alias("members"), F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b")
-    return keys.join(met.select("key", "members"), "key")
+    """Rows (key, MEMBER, members) of keys that classes of different groups share, one key for each set of classes."""
+    who = [F.bit_xor(F.xxhash64("doc_id", F.lit(k))).alias(f"who{k}") for k in (1, 2)]
+    met = keys.groupBy("key").agg(_size().alias("members"), F.min("component").alias("a"), F.max("component").alias("b"), *who).where("a <> b")
+    return keys.join(met.groupBy("members", "who1", "who2").agg(F.min("key").alias("key")).select("key", "members"), "key")
 
 
-def _meetings(classes: DataFrame, hashes: range) -> DataFrame:
-    """(key, MEMBER, members): classes of different groups that share one of the pairs of min-hashes."""
-    pairs = F.explode(F.array(*(F.struct(F.lit(k).alias("k"), F.col("lows")[k].alias("low")) for k in hashes)))
-    return _of_different_groups(classes.select(*MEMBER, pairs.alias("pair")).select(F.xxhash64("pair").alias("key"), *MEMBER))
+def _meetings(classes: DataFrame, hashes: int) -> DataFrame:
+    """(key, early, MEMBER): classes that share a pair of min-hashes with another; the first pair is early."""
+    pairs = F.explode(F.array(*(F.struct(F.lit(k).alias("k"), F.col("lows")[k].alias("low")) for k in range(hashes))))
+    keys = classes.select(*MEMBER, pairs.alias("pair")).select(F.xxhash64("pair").alias("key"), (F.col("pair.k") == 0).alias("early"), *MEMBER)
+    return keys.join(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key", "left_semi")
 
 
 def _within_blocks(met: DataFrame) -> DataFrame:
@@ -242,7 +251,7 @@ def _within_blocks(met: DataFrame) -> DataFrame:
 
 def _between_blocks(met: DataFrame) -> DataFrame:
     """(cell, MEMBER): every two blocks of a key that hold different groups. Large groups have blocks of their own."""
-    sizes = met.groupBy("key", "component").agg(F.count("*").alias("size")).withColumn("group", F.when(F.col("size") > BLOCK, F.col("component")))
+    sizes = met.groupBy("key", "component").agg(_size().alias("size")).withColumn("group", F.when(F.col("size") > BLOCK, F.col("component")))
     counts = sizes.groupBy("key", F.col("group")).agg(F.ceil(F.sum("size") / BLOCK).cast("int").alias("blocks"))
     blocks = counts.select("key", "group", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
     blocks = blocks.select("key", "group", F.xxhash64("group", "block").alias("own"))
@@ -273,7 +282,13 @@ def similar_groups(docs: DataFrame, length: int = SHINGLE, percent: int = PERCEN
     same = ["size", "h1", "h2"]
     one = F.min(F.struct("doc_id", "text_hash", "bytes", "lows")).alias("one")
     classes = rows.where("size > 0 and doc_id is not null").groupBy(*same).agg(one).select(*same, "one.*").withColumn("component", F.col("doc_id"))
-    links = None
+    classes.write.parquet(path := fresh_dir(spark, "classes"))
+    classes = spark.read.parquet(path)
+    _meetings(classes, n_hashes).write.parquet(path := fresh_dir(spark, "meetings"))
+    meetings = spark.read.parquet(path)
+    texts.join(meetings.select("doc_id", "text_hash").distinct(), ["doc_id", "text_hash"], "left_semi").write.parquet(path := fresh_dir(spark, "texts"))
+    texts = spark.read.parquet(path)
+    links = groups = None
 
     def compare(cells: DataFrame) -> DataFrame:
         """Links among each cell's members and all before, as (doc_id, _group)."""
@@ -286,20 +301,20 @@ def similar_groups(docs: DataFrame, length: int = SHINGLE, percent: int = PERCEN
         links = found.select(F.col("id").alias("u"), F.col("component").alias("v"))
         return found.select(F.col("id").alias("doc_id"), F.col("component").alias("_group"))
 
-    def renamed(members: DataFrame, groups: DataFrame) -> DataFrame:
+    def renamed(members: DataFrame) -> DataFrame:
+        if groups is None:
+            return members
         return members.join(groups, "doc_id", "left").withColumn("component", F.coalesce("_group", "component")).drop("_group")
 
-    for hashes in (range(1), range(1, n_hashes)):
-        classes.write.parquet(path := fresh_dir(spark, "classes"))
-        classes = spark.read.parquet(path)
-        _meetings(classes, hashes).write.parquet(path := fresh_dir(spark, "meetings"))
+    for early in (True, False):
+        _of_different_groups(renamed(meetings.where(F.col("early") == early).drop("early"))).write.parquet(path := fresh_dir(spark, "met"))
         met = spark.read.parquet(path)
         groups = compare(_within_blocks(met))
         crowded = met.where(F.col("members") > BLOCK).drop("members")
         if not crowded.isEmpty():
-            _of_different_groups(renamed(crowded, groups)).write.parquet(path := fresh_dir(spark, "crowded"))
+            _of_different_groups(renamed(crowded)).write.parquet(path := fresh_dir(spark, "crowded"))
             groups = compare(_between_blocks(spark.read.parquet(path)))
-        classes = renamed(classes, groups)
+    classes = renamed(classes)
     grouped = rows.join(classes.select(*same, "component"), same, "left")
     return grouped.select("doc_id", "text_hash", F.col("size").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
 

@@ -1,16 +1,29 @@
-"""Degrees of a graph given as adjacency lines (``graph_lines``) and the
-names of its nodes (``character_names``)."""
+"""Degrees, distances and importance in a graph given as adjacency lines
+(``graph_lines``), with the names of its nodes (``character_names``)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import WHITESPACE, strip_whitespace
+from quarry.operators.links import both_ways, distances, importance
 from quarry.operators.relational import lookup_labels, rows_at_min, top_k
 from quarry.session import read_table
 
 
+def _node(token: Column) -> Column:
+    """A node's id, NULL unless the token is a decimal integer of 64 bits."""
+    return F.when(token.rlike(r"^[+-]?[0-9]+$"), token.try_cast("long"))
+
+
+def adjacency(lines: DataFrame, col: str = "value") -> DataFrame:
+    """Each line's node with each of its neighbours: (u, v); v is NULL for a line without any."""
+    tokens = F.split(strip_whitespace(F.col(col)), WHITESPACE)
+    neighbours = F.filter(F.transform(F.slice(tokens, 2, F.greatest(F.size(tokens), F.lit(1))), _node), lambda v: v.isNotNull())
+    return lines.select(_node(F.get(tokens, 0)).alias("u"), F.explode_outer(neighbours).alias("v")).where("u is not null")
+
+
 def node_degree(lines: DataFrame, col: str = "value") -> DataFrame:
     """Degree of every node heading at least one line.
 
@@ -71,3 +84,19 @@ MOST_CONNECTED_CHARACTER_SQL = f"""
 SELECT d.node_id, c.name, d.degree FROM ({NODE_DEGREE_SQL}) d LEFT JOIN character_names c ON c.node_id = d.node_id
 ORDER BY d.degree DESC, d.node_id LIMIT 1
 """
+
+
+def degrees_of_separation(spark: SparkSession, base: str, start: int = 2) -> DataFrame:
+    """Fewest connections between ``start`` and every named character; NULL when nothing leads there."""
+    links = both_ways(adjacency(read_table(spark, base, "graph_lines")).where("v is not null"))
+    names = read_table(spark, base, "character_names").select("node_id", "name")
+    return lookup_labels(names, distances(links, start), "node_id", "distance", alias="separation")
+
+
+def character_importance(spark: SparkSession, base: str) -> DataFrame:
+    """PageRank of every node of the graph, with its name, NULL when it has none."""
+    lines = adjacency(read_table(spark, base, "graph_lines"))
+    nodes = lines.select(F.col("u").alias("node_id")).union(lines.where("v is not null").select("v")).distinct()
+    weights = importance(nodes, both_ways(lines.where("v is not null")))
+    named = lookup_labels(weights, read_table(spark, base, "character_names"), "node_id", "name")
+    return named.select("node_id", "name", F.col("weight").alias("importance"))

@@ -18,7 +18,7 @@ from quarry.operators.ratings import rating_reject_reason
 from quarry.operators.relational import cogroup, lookup_labels, top_k
 from quarry.operators.sampling import bernoulli_sample
 from quarry.session import fresh_dir, read_table
-from quarry.sources.files import read_json, write_json
+from quarry.sources.files import read_catalogue, read_json, write_catalogue, write_json
 
 RATINGS_SCHEMA = StructType(
     [
@@ -398,6 +398,42 @@ def ratings_export_json(spark: SparkSession, base: str, out: str | None = None)
 RATINGS_EXPORT_JSON_SQL = "SELECT user_id, movie_id, rating, rated_at FROM movie_ratings"
 
 
+def movie_catalogue_from_text(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Write the catalogue as pipe-separated Latin-1 text to ``out``, replacing its content, and read it back."""
+    out = out or fresh_dir(spark, "movie-catalogue")
+    write_catalogue(_titles(spark, base).select("movie_id", "title", "release_date"), out)
+    return read_catalogue(spark, out, "movie_id BIGINT, title STRING, release_date STRING")
+
+
+# --- raters over time ---
+
+
+def raters_by_period(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Ratings and about how many users gave them, for each month and year (UTC).
+
+    Each day's users are stored as a sketch of at most 16 KB in ``out`` (a
+    fresh folder by default), replacing an earlier run. Sketches of any days
+    can be merged, so the periods are answered from the stored days alone.
+    """
+    rated = _ratings(spark, base).where("rated_at is not null")
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("rated_at") / 86400).cast("int"))
+    days = rated.groupBy(day.alias("day")).agg(F.count("*").alias("ratings"), F.hll_sketch_agg("user_id", F.lit(SKETCH_BITS)).alias("raters"))
+    out = out or fresh_dir(spark, "daily-raters")
+    days.write.mode("overwrite").parquet(out)
+    return estimate_raters(spark.read.parquet(out))
+
+
+#: Logarithm of the cells in a sketch of users; the error is about 1 %.
+SKETCH_BITS = 14
+
+
+def estimate_raters(days: DataFrame) -> DataFrame:
+    """Months and years from daily summaries (day, ratings, raters): period, ratings and raters_estimate."""
+    periods = F.explode(F.array(F.date_format("day", "yyyy-MM"), F.date_format("day", "yyyy"))).alias("period")
+    merged = days.select(periods, "ratings", "raters").groupBy("period").agg(F.sum("ratings").alias("ratings"), F.hll_union_agg("raters").alias("raters"))
+    return merged.select("period", "ratings", F.hll_sketch_estimate("raters").alias("raters_estimate"))
+
+
 # --- similarity -------------------------------------------------------------------
 
 

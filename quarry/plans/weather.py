@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.asof import latest_before
 from quarry.session import read_table
+from quarry.sources.files import extract_fields
 
 MISSING = -9999.0
 STANDARD_MEASURES = ("TMAX", "TMIN", "PRCP", "SNWD", "TAVG")
@@ -119,14 +121,20 @@ GROUP BY s.station_id, m.measure_type
 """
 
 
+def _day(ymd: Column) -> Column:
+    """The date of a number yyyyMMdd; NULL if no calendar has it."""
+    text = F.lpad(ymd.cast("string"), 8, "0")
+    parts = F.concat_ws("-", F.substring(text, 1, 4), F.substring(text, 5, 2), F.substring(text, 7, 2))
+    return F.when(F.length(ymd.cast("string")) <= 8, parts.try_cast("date"))
+
+
 def station_yearly_extremes(spark: SparkSession, base: str) -> DataFrame:
     """Coldest TMIN and hottest TMAX of each station and year; days that no calendar has don't count."""
     rows = read_table(spark, base, "weather_readings").where(_present() & F.col("measure_type").isin("TMIN", "TMAX"))
-    day = F.lpad(F.col("ymd").cast("string"), 8, "0")
-    date = F.concat_ws("-", F.substring(day, 1, 4), F.substring(day, 5, 2), F.substring(day, 7, 2)).try_cast("date")
+    date = _day(F.col("ymd"))
     of = lambda measure: F.when(F.col("measure_type") == measure, F.col("temperature"))
     return (
-        rows.where((F.length(F.col("ymd").cast("string")) <= 8) & date.isNotNull())
+        rows.where(date.isNotNull())
         .groupBy("station_id", F.floor(F.col("ymd") / 10000).cast("int").alias("year"))
         .agg(F.min(of("TMIN")).alias("min_temperature"), F.max(of("TMAX")).alias("max_temperature"))
     )
@@ -141,3 +149,60 @@ WHERE measure_type IN ('TMIN', 'TMAX') AND temperature IS NOT NULL AND temperatu
   AND try_strptime(CAST(ymd AS VARCHAR), '%Y%m%d') IS NOT NULL
 GROUP BY ALL
 """
+
+
+def readings_as_of(spark: SparkSession, base: str) -> DataFrame:
+    """Each rainfall reading with the latest earlier day on which its station read a maximum temperature.
+
+    The highest of that day's readings counts. Days compare as numbers.
+    """
+    readings = read_table(spark, base, "weather_readings").where(_present())
+    rain = readings.where("measure_type = 'PRCP'").select("station_id", "ymd", F.col("temperature").alias("rainfall"))
+    heat = readings.where("measure_type = 'TMAX'").groupBy("station_id", "ymd").agg(F.max("temperature").alias("tmax"))
+    found = latest_before(rain, heat, "station_id", "ymd", "tmax")
+    return found.withColumnsRenamed({"last_time": "last_ymd", "last_value": "last_tmax"})
+
+
+READINGS_AS_OF_SQL = """
+WITH w AS (SELECT * FROM weather_readings WHERE temperature IS NOT NULL AND temperature <> -9999),
+r AS (SELECT station_id, ymd, temperature AS rainfall FROM w WHERE measure_type = 'PRCP'),
+t AS (SELECT station_id, ymd, max(temperature) AS tmax FROM w WHERE measure_type = 'TMAX' GROUP BY ALL)
+SELECT r.station_id, r.ymd, r.rainfall, t.ymd AS last_ymd, t.tmax AS last_tmax
+FROM r ASOF LEFT JOIN t ON r.station_id = t.station_id AND r.ymd > t.ymd
+"""
+
+
+def load_daily_weather(lines: DataFrame, out: str) -> DataFrame:
+    """Load raw station lines (``value``) into one typed record per station and day.
+
+    A line holds station, day (yyyyMMdd), measure and value, separated by
+    commas; later fields are ignored. Days have their lowest TMIN and the
+    highest value of every other measure, in tenths as delivered. Records go to
+    ``out/daily``; lines without a real day, a known measure or a value go
+    unchanged to ``out/quarantine``. Both replace an earlier run. Returns the
+    records, read back.
+    """
+    fields = {"station_id": (0, "string"), "ymd": (1, "int"), "measure": (2, "string"), "temperature": (3, "double")}
+    typed = extract_fields(lines, ",", fields, keep_line=True)
+    typed = typed.withColumns({"day": _day(F.col("ymd")), "measure": F.upper(F.trim("measure"))})
+    usable = F.coalesce(
+        F.col("day").isNotNull() & F.col("measure").isin(*STANDARD_MEASURES) & _present() & ~F.isnan("temperature"), F.lit(False)
+    )
+    of = lambda measure: F.when(F.col("measure") == measure, F.col("temperature"))
+    highest = [F.max(of(m)).alias(m.lower()) for m in ("TAVG", "PRCP", "SNWD")]
+    daily = typed.where(usable).groupBy("station_id", "day").agg(F.max(of("TMAX")).alias("tmax"), F.min(of("TMIN")).alias("tmin"), *highest)
+    typed.where(~usable).select("value").write.mode("overwrite").text(f"{out}/quarantine")
+    daily.write.mode("overwrite").parquet(f"{out}/daily")
+    return lines.sparkSession.read.parquet(f"{out}/daily")
+
+
+STATION_DAILY_WEATHER_SQL = """
+SELECT station_id, CAST(strptime(CAST(ymd AS VARCHAR), '%Y%m%d') AS DATE) AS day,
+       max(temperature) FILTER (m = 'TMAX') AS tmax, min(temperature) FILTER (m = 'TMIN') AS tmin,
+       max(temperature) FILTER (m = 'TAVG') AS tavg, max(temperature) FILTER (m = 'PRCP') AS prcp,
+       max(temperature) FILTER (m = 'SNWD') AS snwd
+FROM (SELECT *, upper(trim(measure_type)) AS m FROM weather_readings)
+WHERE m IN ('TMAX', 'TMIN', 'TAVG', 'PRCP', 'SNWD') AND temperature IS NOT NULL AND temperature <> -9999
+  AND try_strptime(CAST(ymd AS VARCHAR), '%Y%m%d') IS NOT NULL
+GROUP BY ALL
+"""

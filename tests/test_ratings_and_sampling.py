@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quarry.operators.ratings import latest_ratings, rating_reject_reason
 from quarry.operators.relational import cogroup, global_row_number
 from quarry.operators.sampling import bernoulli_sample, keyed_split, number_copies
+from quarry.plans import movies
 
 SCHEMA = "user_id long, movie_id long, rating int, rated_at long"
 
@@ -95,3 +96,15 @@ def test_ratings_sample_size_and_repeatability(spark, data_root):
     full = Counter(map(tuple, spark.read.parquet(f"{base}/movie_ratings.parquet").collect()))
     assert a == b and not (a - full)
     assert abs(sum(a.values()) - 0.1 * n) <= 4 * (0.09 * n) ** 0.5
+
+
+def test_raters_of_any_period_from_daily_summaries(spark, data_root):
+    base = f"{data_root}/sf0.1"
+    ratings = spark.read.parquet(f"{base}/movie_ratings.parquet").where("rated_at is not null")
+    month = F.date_format(F.timestamp_seconds("rated_at"), "yyyy-MM")
+    exact = {}
+    for period in (month, F.substring(month, 1, 4)):
+        exact |= {r.period: (r.n, r.users) for r in ratings.groupBy(period.alias("period")).agg(F.count("*").alias("n"), F.countDistinct("user_id").alias("users")).collect()}
+    found = movies.raters_by_period(spark, base).collect()
+    assert {r.period: r.ratings for r in found} == {p: n for p, (n, _) in exact.items()}
+    assert all(abs(r.raters_estimate - exact[r.period][1]) <= 0.05 * exact[r.period][1] + 1 for r in found)

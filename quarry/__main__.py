@@ -15,13 +15,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.plans import graph, housing, logs, movies, people, purchases, text, weather
+from quarry.plans import graph, housing, logs, movies, people, purchases, recommendations, text, weather
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every batch job of the plans modules, by function name."""
     out = {}
-    for module in (movies, purchases, people, weather, text, graph, logs, housing):
+    for module in (movies, recommendations, purchases, people, weather, text, graph, logs, housing):
         for name in dir(module):
             fn = getattr(module, name)
             if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__:

@@ -112,7 +112,7 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = NEIGH
     Vectors that are NULL or zero or hold NULL or non-finite components take no
     part; vectors of another length are never near. Of equal vectors only the
     smallest ids can be among the nearest, so a hot vector is cut to those
-    before it moves.
+    before it moves. Repeated rows count once.
     """
     vector = F.transform("embedding", lambda x: x.cast("double"))
     fit = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
@@ -122,8 +122,8 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = NEIGH
         rows = rows.where(F.forall("vector", fit) & F.exists("vector", lambda x: x != 0))
         return rows.withColumn("size", F.size("vector"))
 
-    data = top_k_per_group(usable(embeddings), "vector", [F.col("vec_id")], k + 1, "nth").drop("nth")
-    asked = usable(queries)
+    data = top_k_per_group(usable(embeddings).distinct(), "vector", [F.col("vec_id")], k + 1, "nth").drop("nth")
+    asked = usable(queries).distinct()
     blocks = max(1, -(-embeddings.count() // BLOCK_ROWS))
     groups = max(1, -(-queries.count() // QUERY_ROWS))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))

@@ -35,3 +35,10 @@ def test_chi_squared_quantile():
 def test_empty(spark):
     table = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert neighbours.nearest_neighbours(table, table).count() == 0
+
+
+def test_repeated_rows_count_once(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(8)]
+    table = spark.createDataFrame(rows + [rows[1]] * 9 + [rows[0]] * 3, "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, table.where("vec_id = 0")).collect()
+    assert sorted((r["rank"], r.vec_id) for r in found) == [(1, 1), (2, 2), (3, 3), (4, 4), (5, 5)]

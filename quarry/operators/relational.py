@@ -14,6 +14,9 @@ from pyspark.sql.types import ArrayType
 
 from quarry.session import checkpoint_root
 
+#: Rows that :func:`global_row_number` sorts in one task, about.
+RANGE_ROWS = 1_000_000
+
 
 def lookup_labels(
     df: DataFrame,
@@ -68,16 +71,17 @@ def global_row_number(
 
     Rows are range-partitioned and sorted on ``order`` (which must be total),
     each row takes its position inside its partition, and a per-partition
-    offset (one row per partition, so of bounded size) is added to it. The
-    numbered rows are checkpointed once to the session's checkpoint folder, so
-    the offsets and the rows come from the same stored data and the input is
-    computed only once.
+    offset (one row per partition, so of bounded size) is added to it. There is
+    a partition for every :data:`RANGE_ROWS` rows unless ``partitions`` is given.
+    The input is stored in the session's checkpoint folder before it is counted
+    and divided, so it is computed only once, and again once it is in order, so
+    that offsets and rows come from the same data.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    n = partitions or spark.sparkContext.defaultParallelism
+    checkpoint_root(df.sparkSession)
+    stored = df.checkpoint(eager=True)
+    n = partitions or 1 + stored.count() // RANGE_ROWS
     ranged = (
-        df.repartitionByRange(n, *order)
+        stored.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_rid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright(F.col("_rid"), 33))

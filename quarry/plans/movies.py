@@ -8,7 +8,7 @@ folder in the session's checkpoint root and return the rows read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
@@ -678,3 +678,30 @@ FROM (SELECT p.movie_id, sum(p.score) AS score, count(*) AS n_likes
 LEFT JOIN movie_titles t ON s.movie_id = t.movie_id
 ORDER BY round(s.score, 6) DESC, s.movie_id LIMIT 10
 """
+
+
+def rater_retention(spark: SparkSession, base: str) -> DataFrame:
+    """How many of the users who began rating in a month (UTC) still rate in each later month.
+
+    Ratings shrink to one row per user and month first, so a user who rates
+    all the time moves no more rows than there are months.
+    """
+    month = F.trunc(F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("rated_at") / 86400).cast("int")), "month")
+    months = _ratings(spark, base).where("rated_at IS NOT NULL").select("user_id", month.alias("month")).distinct()
+    first = F.min("month").over(Window.partitionBy("user_id"))
+    later = F.months_between("month", "cohort").cast("int").alias("months_later")
+    active = months.withColumn("cohort", first).groupBy("cohort", later).agg(F.count("*").alias("active"))
+    size = F.first("active").over(Window.partitionBy("cohort").orderBy("months_later"))  # month 0: everyone
+    return active.withColumn("cohort_size", size).select(
+        "cohort", "months_later", "cohort_size", "active", (F.col("active") / F.col("cohort_size")).alias("retention"))
+
+
+RATER_RETENTION_SQL = """
+WITH m AS (SELECT DISTINCT user_id, CAST(date_trunc('month', make_timestamp(rated_at * 1000000)) AS DATE) AS month
+           FROM movie_ratings WHERE rated_at IS NOT NULL),
+c AS (SELECT *, min(month) OVER (PARTITION BY user_id) AS cohort FROM m),
+s AS (SELECT cohort, count(DISTINCT user_id) AS cohort_size FROM c GROUP BY cohort)
+SELECT cohort, CAST(datediff('month', cohort, month) AS INT) AS months_later, cohort_size, count(*) AS active,
+       count(*) / cohort_size AS retention
+FROM c JOIN s USING (cohort) GROUP BY cohort, month, cohort_size
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import ASCII_NON_WORD, UNICODE_NON_WORD
-from quarry.operators.relational import top_k
+from quarry.operators.relational import top_k, top_k_per_group
 from quarry.session import read_table
 
 
@@ -71,3 +71,32 @@ FROM (SELECT book_id, lower(unnest(regexp_split_to_array(value, '[^A-Za-z0-9_]+'
       WHERE value IS NOT NULL) t
 WHERE word <> '' GROUP BY book_id, word
 """
+
+
+def book_keywords(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """The ``k`` words most typical of each book: frequent in it and found in few other books.
+
+    A word's score is its count in the book times ln(all books / books with the
+    word). Words of every book score 0 and are left out. Ties, to six decimals,
+    go by the word in code-point order.
+    """
+    lines = read_table(spark, base, "book_lines")
+    words = lines.select("book_id", F.explode(F.split("value", UNICODE_NON_WORD)).alias("word")).where("word <> ''")
+    counts = words.groupBy("book_id", F.lower("word").alias("word")).agg(F.count("*").alias("n"))
+    spread = counts.groupBy("word").agg(F.count("*").alias("_with"))
+    books = F.broadcast(counts.agg(F.count_distinct("book_id").alias("_books")))  # one row
+    rare = spread.join(books).where("_with < _books")
+    scored = counts.join(rare, "word").withColumn("score", F.col("n") * F.ln(F.col("_books") / F.col("_with")))
+    best = top_k_per_group(scored, "book_id", [F.round("score", 6).desc(), F.col("word").asc()], k)
+    return best.select("book_id", F.col("rank").cast("int"), "word", "n", "score")
+
+
+BOOK_KEYWORDS_SQL = r"""
+WITH c AS (SELECT book_id, word, count(*) AS n
+           FROM (SELECT book_id, lower(unnest(regexp_split_to_array(value, '[^\p{L}\p{M}\p{Nd}\p{Pc}]+'))) AS word
+                 FROM book_lines WHERE value IS NOT NULL) t
+           WHERE word <> '' GROUP BY book_id, word),
+s AS (SELECT *, n * ln((SELECT count(DISTINCT book_id) FROM c) / count(*) OVER (PARTITION BY word)) AS score FROM c),
+r AS (SELECT *, row_number() OVER (PARTITION BY book_id ORDER BY round(score, 6) DESC, word) AS rank FROM s WHERE score > 0)
+SELECT book_id, CAST(rank AS INT) AS rank, word, n, score FROM r WHERE rank <= 10
+"""

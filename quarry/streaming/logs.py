@@ -55,10 +55,11 @@ def glob_regex(glob: str) -> str:
 
 
 def read_log_files(spark: SparkSession, path: str, glob: str = LOG_FILE_GLOB, streaming: bool = True,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
+                   max_files_per_trigger: int | None = None, arrival: bool = False) -> DataFrame:
     """Lines of the log files under ``path`` whose names match ``glob``.
 
-    Returns ``file_name, line_no, line`` (line numbers from 1). Each file is
+    Returns ``file_name, line_no, line`` (line numbers from 1), with ``arrival``
+    also ``arrived_at``, the time when the file was last written. Each file is
     read whole and cut into lines, so numbering is exact; a stream picks up
     new files as they arrive, oldest first.
     """
@@ -70,12 +71,17 @@ def read_log_files(spark: SparkSession, path: str, glob: str = LOG_FILE_GLOB, st
     if streaming and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     with scoped_conf(spark, _LISTING, listing_parallelism(spark)):
-        files = reader.load(path).select(F.col("_metadata.file_name").alias("file_name"), "value")
-    lines = files.select("file_name", F.posexplode(F.split("value", "\n", -1)).alias("_pos", "_line"))
+        files = reader.load(path).select(
+            F.col("_metadata.file_name").alias("file_name"),
+            F.col("_metadata.file_modification_time").alias("arrived_at"), "value",
+        )
+    kept = ["file_name", "arrived_at"] if arrival else ["file_name"]
+    lines = files.select(*kept, F.posexplode(F.split("value", "\n", -1)).alias("_pos", "_line"))
     return lines.select(
         "file_name",
         (F.col("_pos") + 1).cast("int").alias("line_no"),
         F.regexp_replace("_line", "\r$", "").alias("line"),
+        *kept[1:],
     )
 
 

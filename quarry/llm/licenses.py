@@ -4,8 +4,9 @@ Short runs of words of a document are joined to the places where they stand in
 licence templates. A hit votes for the diagonal "place in the document minus
 place in the template"; a passage taken from a template gathers its votes on one
 diagonal, and on neighbouring ones where words were added or left out.
-Neighbouring diagonals are merged, and a merged span counts if enough of the
-template is covered.
+Neighbouring diagonals are merged. A merged span is then held against the
+template: it counts if enough different places of the template are found in it,
+so a clause that a document repeats counts once.
 
 Phrases such as "apache license" are templates too; all their words must stand
 together.
@@ -38,6 +39,8 @@ TEXTS = {
     "this source code form is subject to the terms of the mozilla public license": "mpl",
     "this work is licensed under a creative commons attribution": "cc-by",
     "this is free and unencumbered software released into the public domain": "unlicense",
+    "this software is provided as is without any express or implied warranty in no event will the authors be held liable for any damages arising from the use of this software permission is granted to anyone to use this software for any purpose including commercial applications and to alter it and redistribute it freely": "zlib",
+    "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license to use reproduce display distribute execute and transmit the software": "boost",
 }
 
 #: Words in a run: of phrases, and of texts. Diagonals up to DRIFT apart are merged; COVERED of a text must be found.
@@ -130,14 +133,15 @@ def find_licenses(docs: DataFrame) -> DataFrame:
         .select("row", "doc_id", "n_words", "hit.run", "hit.at")
         .join(F.broadcast(docs.sparkSession.createDataFrame(templates, TEMPLATE)), "run", "left")
         .groupBy("row", "doc_id", "n_words", "template", "runs", "drift", "label", (F.col("at") - F.col("place")).alias("diagonal"))
-        .agg(F.count("place").alias("votes"), F.min("at").alias("start"))
+        .agg(F.collect_set("place").alias("places"), F.min("at").alias("start"))  # no more than the template has
     )
     order = Window.partitionBy("row", "template").orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order) > F.col("drift"), F.lit(True))
     spans = (
         votes.withColumn("span", F.sum(apart.cast("int")).over(order))
+        .withColumn("place", F.explode_outer("places"))
         .groupBy("row", "doc_id", "n_words", "template", "runs", "drift", "label", "span")
-        .agg(F.least(F.lit(1.0), F.sum("votes") / F.col("runs")).alias("covered"), F.min("start").alias("start"))
+        .agg((F.count_distinct("place") / F.col("runs")).alias("covered"), F.min("start").alias("start"))
     )
     counts = F.col("template").isNotNull() & (F.col("covered") >= F.when(F.col("drift") == 0, 1.0).otherwise(COVERED))
     place = F.when(counts, F.struct("start", (F.col("drift") == 0).alias("phrase"), "covered", "label"))

@@ -2,7 +2,8 @@
 
 A text is a tree: sections hold paragraphs, paragraphs hold sentences. Every
 node's digest covers its children's (a Merkle tree), so equal roots mean equal
-texts, and two trees are compared downwards through the branches that differ.
+texts. Two trees are compared downwards, in order, through the branches that
+differ, which gives the places of the edits.
 
 A fingerprint is the tree in writing: the root's digest, then the sections
 divided by ``/``, their paragraphs by ``.``, and each paragraph as the short
@@ -12,6 +13,7 @@ digests of its sentences.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
@@ -40,48 +42,94 @@ def fingerprint(text: str) -> str:
     A section ends after an empty line or at a paragraph picked by its digest,
     so an edit changes the section it stands in and leaves the others alone.
     """
-    root, sections, paragraphs = blake2b(digest_size=16), [], []
+    root, section, sections, paragraphs = blake2b(digest_size=16), blake2b(digest_size=16), [], []
     for paragraph in PARAGRAPH.findall(text):
         node, leaves = blake2b(digest_size=16), []
         for sentence in SENTENCE.findall(paragraph):
             leaf = blake2b(sentence.encode(), digest_size=16)
             node.update(leaf.digest())
             leaves.append(leaf.hexdigest()[:DIGITS])
-        root.update(node.digest())
+        section.update(node.digest())
         paragraphs.append("".join(leaves))
         if node.digest()[0] % EIGHTH == 0 or paragraph.endswith("\n\n"):
+            root.update(section.digest())
             sections.append(".".join(paragraphs))
-            paragraphs = []
+            section, paragraphs = blake2b(digest_size=16), []
     if paragraphs:
+        root.update(section.digest())
         sections.append(".".join(paragraphs))
     return "/".join([root.hexdigest(), *sections])
 
 
-def _unmatched(a: list[str], b: list[str]) -> tuple[list[str], list[str]]:
-    left, right = Counter(a), Counter(b)
-    return list((left - right).elements()), list((right - left).elements())
+def _sentences(nodes: list[str]) -> int:
+    return sum(len(node) - node.count(".") for node in nodes) // DIGITS
 
 
-def differing(a: str, b: str) -> tuple[list[str], list[str]]:
-    """Short digests of the sentences of either fingerprint that the other lacks.
+def _in_order(left: list[str], right: list[str]) -> list[tuple[int, int]]:
+    """Places of equal nodes in both lists, ascending in both.
 
-    Equal sections are passed over, then equal paragraphs of the rest.
+    A node's first occurrence meets its first one in the other list, its second
+    the second, and so on; of these pairs the longest ascending chain is kept.
+    """
+    places, seen = {}, Counter()
+    for j, node in enumerate(right):
+        places[node, seen[node]] = j
+        seen[node] += 1
+    seen = Counter()
+    ends, tails, chain = [], [], []  # smallest end of a chain of each length, and its pair; each pair with the one before
+    for i, node in enumerate(left):
+        j = places.get((node, seen[node]))
+        seen[node] += 1
+        if j is not None:
+            length = bisect_left(ends, j)
+            chain.append((i, j, tails[length - 1] if length else -1))
+            ends[length : length + 1], tails[length : length + 1] = [j], [len(chain) - 1]
+    pairs, at = [], tails[-1] if tails else -1
+    while at >= 0:
+        i, j, at = chain[at]
+        pairs.append((i, j))
+    return pairs[::-1]
+
+
+def _cut(nodes: list[str], level: int) -> list[str]:
+    """Paragraphs of sections (level 0), or sentences of paragraphs (level 1)."""
+    if level == 0:
+        return [paragraph for section in nodes for paragraph in section.split(".")]
+    return [node[i : i + DIGITS] for node in nodes for i in range(0, len(node), DIGITS)]
+
+
+def _edits(left: list[str], right: list[str], at: int, to: int, level: int) -> Iterator[tuple[int, int, int, int]]:
+    i = j = 0
+    for x, y in [*_in_order(left, right), (len(left), len(right))]:
+        ours, theirs = left[i:x], right[j:y]
+        n, m = _sentences(ours), _sentences(theirs)
+        if ours and theirs and level < 2:
+            yield from _edits(_cut(ours, level), _cut(theirs, level), at, to, level + 1)
+        elif ours or theirs:
+            yield at, at + n, to, to + m
+        same = _sentences(left[x : x + 1])
+        at, to, i, j = at + n + same, to + m + same, x + 1, y + 1
+
+
+def edits(a: str, b: str) -> list[tuple[int, int, int, int]]:
+    """Where two texts differ, by their fingerprints: (start, end, start, end), in order.
+
+    Sentences from the first start up to the first end of one text stand where
+    those of the second start and end stand in the other; either may be none.
+    Sentences count from 0 over the whole text. A moved passage is missing at
+    one place and new at another. Branches that are equal are not looked into.
     """
     if a[:32] == b[:32]:
-        return [], []
-    left, right = _unmatched(a.split("/")[1:], b.split("/")[1:])
-    left, right = _unmatched([p for s in left for p in s.split(".")], [p for s in right for p in s.split(".")])
-    cut = lambda ps: [p[i : i + DIGITS] for p in ps for i in range(0, len(p), DIGITS)]
-    return _unmatched(cut(left), cut(right))
+        return []
+    return list(_edits(a.split("/")[1:], b.split("/")[1:], 0, 0, 0))
 
 
 def likeness(a: str, b: str) -> float:
-    """Share of the sentences of two fingerprints that they have in common: 1 for equal texts, 0 for unlike ones."""
+    """Share of the sentences of two fingerprints that stand in both in the same order: 1 for equal texts, 0 for unlike ones."""
     if a[:32] == b[:32]:
         return 1.0
-    left, right = differing(a, b)
-    size = lambda x: (len(x) - 32 - x.count("/") - x.count(".")) // DIGITS
-    return 1 - (len(left) + len(right)) / max(1, size(a) + size(b))
+    changed = sum(end - start + other_end - other for start, end, other, other_end in edits(a, b))
+    return 1 - changed / max(1, _sentences(a.split("/")[1:]) + _sentences(b.split("/")[1:]))
 
 
 def beside_next(docs: DataFrame) -> DataFrame:

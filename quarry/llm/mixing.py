@@ -188,8 +188,8 @@ def mix_sources(docs: DataFrame, levels: int = LEVELS) -> DataFrame:
 def documents_mixed(spark: SparkSession, base: str) -> DataFrame:
     """Words that a mix by source weights takes of each document, beside its source's size and target, and the shards they go to."""
     mix, sized = plan_mix(read_table(spark, base, "documents"))
-    taken = mix.groupBy("doc_id", "text_hash").agg(
+    taken = mix.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(
         (F.max("copy") * F.max("size")).alias("taken"), F.array_sort(F.collect_set("shard")).alias("shards")
     )
-    rows = sized.join(taken, _same(sized, taken, "doc_id", "text_hash"), "left")
-    return rows.select(sized.doc_id, sized["size"], "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "shards")
+    rows = sized.join(taken, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left")
+    return rows.select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "shards")

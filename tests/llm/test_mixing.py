@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 import pytest
@@ -38,3 +39,22 @@ def test_a_long_document_does_not_spoil_the_target(spark):
         taken[r.doc_id // 1000] += r.size
     targets = {int(r.source[1:]): r.target for r in sized.select("source", "target").distinct().collect()}
     assert all(taken[s] == pytest.approx(targets[s], rel=0.002) for s in targets)
+
+
+def test_words_taken_of_each_document(spark, data_root):
+    """Sizes, and words taken near the target of each source, over a whole table."""
+    base = f"{data_root}/sf0.01"
+    docs = {r.doc_id: r for r in spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text", "source").collect()}
+    rows = mixing.documents_mixed(spark, base).collect()
+    assert sorted(r.doc_id for r in rows) == sorted(docs)
+    sizes, taken, told = Counter(), Counter(), {}
+    for r in rows:
+        source = docs[r.doc_id].source
+        assert r.size == len([w for w in re.split(r"[\x20\x09-\x0D]+", docs[r.doc_id].text or "") if w])
+        assert r.taken in (0, r.size, 2 * r.size, 3 * r.size)
+        sizes[source] += r.size
+        taken[source] += r.taken
+        told[source] = (r.source_size, r.target)
+    assert all(told[s][0] == sizes[s] for s in sizes)
+    assert sum(t for _, t in told.values()) == pytest.approx(sum(sizes.values()))
+    assert all(taken[s] == pytest.approx(told[s][1], rel=0.03) for s in sizes)

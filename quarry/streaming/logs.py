@@ -35,6 +35,8 @@ _INTEGER = r"^[+-]?\d+$"
 
 REQUEST_COLUMNS = ("file_name", "line_no", "ip", "event_time", "method_url", "status", "content_size")
 REJECT_COLUMNS = ("file_name", "line_no", "line")
+#: A row of a bundle: one log file with its whole text.
+BUNDLE_SCHEMA = "file_name string, arrived_at timestamp, value string"
 MIN_FIELDS = 5
 
 #: Snapshots of a running result that are kept; the oldest is written over.
@@ -55,23 +57,34 @@ def glob_regex(glob: str) -> str:
 
 
 def read_log_files(spark: SparkSession, path: str, glob: str = LOG_FILE_GLOB, streaming: bool = True,
-                   max_files_per_trigger: int | None = None, arrival: bool = False) -> DataFrame:
+                   max_files_per_trigger: int | None = None, arrival: bool = False, bundled: bool = False) -> DataFrame:
     """Lines of the log files under ``path`` whose names match ``glob``.
 
     Returns ``file_name, line_no, line`` (line numbers from 1), with ``arrival``
     also ``arrived_at``, the time when the file was last written. Each file is
     read whole and cut into lines, so numbering is exact; a stream picks up
     new files as they arrive, oldest first.
+
+    With ``bundled``, ``path`` holds Parquet files of :data:`BUNDLE_SCHEMA`, each
+    with many log files. A stream keeps the path of every file that it has seen
+    in the driver's memory, so millions of log files should arrive in bundles.
     """
     reader = spark.readStream if streaming else spark.read
-    reader = reader.format("text").option("wholetext", True).option("pathGlobFilter", glob)
+    if bundled:
+        reader = reader.format("parquet").schema(BUNDLE_SCHEMA)
+    else:
+        reader = reader.format("text").option("wholetext", True).option("pathGlobFilter", glob)
     if streaming:
         # Spark's default leaves out files a week older than the newest; late files count here.
         reader = reader.option("maxFileAge", "36500d")
     if streaming and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     with scoped_conf(spark, _LISTING, listing_parallelism(spark)):
-        files = reader.load(path).select(
+        files = reader.load(path)
+    if bundled:
+        files = matching_files(files, glob)
+    else:
+        files = files.select(
             F.col("_metadata.file_name").alias("file_name"),
             F.col("_metadata.file_modification_time").alias("arrived_at"), "value",
         )

@@ -131,3 +131,17 @@ def test_watermarked_windows_emit_once_and_drop_late_rows(spark, scratch):
     # the early windows are final once the 11:00 files move the watermark past them, and a
     # row older than the watermark of the batch before it is dropped
     assert got == [("2025-01-14 09:59:55", 1, 1), ("2025-01-14 10:00:00", 1, 1)]
+
+
+def test_bundled_files_give_the_lines_of_single_files(spark, scratch):
+    single, bundled = os.path.join(scratch, "single"), os.path.join(scratch, "bundled")
+    os.makedirs(single)
+    for i, (name, lines) in enumerate(FILES.items()):
+        _write(single, name, lines, 1_700_000_000 + i)
+    rows = [(name, None, "\n".join(lines)) for name, lines in FILES.items()]
+    spark.createDataFrame(rows, lg.BUNDLE_SCHEMA).coalesce(1).write.parquet(bundled)
+    expected = sorted(map(tuple, lg.read_log_files(spark, single, streaming=False).collect()))
+    assert sorted(map(tuple, lg.read_log_files(spark, bundled, streaming=False, bundled=True).collect())) == expected
+    out = os.path.join(scratch, "out")
+    lg.run_to_end(lg.append_to_table(lg.read_log_files(spark, bundled, bundled=True), f"{out}/table", f"{out}/checkpoint"))
+    assert sorted(map(tuple, spark.read.parquet(f"{out}/table").collect())) == expected

@@ -437,15 +437,10 @@ def estimate_raters(days: DataFrame) -> DataFrame:
 # --- similarity -------------------------------------------------------------------
 
 
-def _by_user(spark: SparkSession, base: str) -> tuple[DataFrame, int]:
-    """Effective ratings in chunks of users, and the number of chunks.
-
-    The one shuffle by user serves the choice of the latest ratings and the
-    pairing of movies.
-    """
+def _bounded(spark: SparkSession, base: str) -> tuple[DataFrame, int]:
+    """Effective ratings, and the number of all ratings: there are no more than that."""
     ratings = _ratings(spark, base)
-    chunks = sim.user_chunks(spark, ratings.count())
-    return _latest(ratings.repartition(chunks, "user_id")), chunks
+    return _latest(ratings), ratings.count()
 
 
 def _often_rated(ratings: DataFrame, least: int) -> DataFrame:
@@ -456,32 +451,32 @@ def _often_rated(ratings: DataFrame, least: int) -> DataFrame:
 
 def movie_similarity_pearson(spark: SparkSession, base: str) -> DataFrame:
     """Pearson similarity of every pair of movies with a common rater."""
-    effective, chunks = _by_user(spark, base)
-    return sim.pearson_similarity(effective, chunks=chunks)
+    effective, rows = _bounded(spark, base)
+    return sim.pearson_similarity(effective, rows=rows)
 
 
 def movie_similarity_adjusted_cosine(spark: SparkSession, base: str) -> DataFrame:
     """Adjusted cosine (user-mean-centred) similarity of every co-rated pair."""
-    effective, chunks = _by_user(spark, base)
-    return sim.adjusted_cosine_similarity(effective, chunks=chunks)
+    effective, rows = _bounded(spark, base)
+    return sim.adjusted_cosine_similarity(effective, rows=rows)
 
 
 def movie_similarity_euclidean(spark: SparkSession, base: str) -> DataFrame:
     """Euclidean-distance similarity of every co-rated pair."""
-    effective, chunks = _by_user(spark, base)
-    return sim.euclidean_similarity(effective, chunks=chunks)
+    effective, rows = _bounded(spark, base)
+    return sim.euclidean_similarity(effective, rows=rows)
 
 
 def movie_co_liked(spark: SparkSession, base: str, min_rating: int = 4) -> DataFrame:
     """Number of users liking both movies, for every pair liked in common."""
-    effective, chunks = _by_user(spark, base)
-    return sim.co_liked(effective, min_rating, chunks=chunks)
+    effective, rows = _bounded(spark, base)
+    return sim.co_liked(effective, min_rating, rows=rows)
 
 
 def movie_similarity_jaccard(spark: SparkSession, base: str, min_rating: int = 4) -> DataFrame:
     """Jaccard overlap of the liker sets of every pair liked in common."""
-    effective, chunks = _by_user(spark, base)
-    return sim.jaccard_similarity(effective, min_rating, chunks=chunks)
+    effective, rows = _bounded(spark, base)
+    return sim.jaccard_similarity(effective, min_rating, rows=rows)
 
 
 def _recommend(spark: SparkSession, base: str, metric: str, target: int, **overrides) -> DataFrame:
@@ -523,10 +518,10 @@ def similar_movies_all_targets(spark: SparkSession, base: str, k: int = 10, out:
     Written to ``out`` (a fresh folder by default), replacing an earlier
     run, and returned read back.
     """
-    effective, chunks = _by_user(spark, base)
-    often = _often_rated(effective, sim.PRESETS["pearson"]["min_support"])
-    sims = sim.pearson_similarity(often, chunks=chunks)
-    best = sim.nearest_neighbours(sims, k=k, **sim.PRESETS["pearson"])
+    effective, rows = _bounded(spark, base)
+    preset = sim.PRESETS["pearson"]
+    sims = sim.pearson_similarity(_often_rated(effective, preset["min_support"]), rows=rows, least=preset["min_support"])
+    best = sim.nearest_neighbours(sims, k=k, **preset)
     out = out or fresh_dir(spark, "neighbours-pearson")
     best.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out).select(
@@ -537,9 +532,10 @@ def similar_movies_all_targets(spark: SparkSession, base: str, k: int = 10, out:
 def movie_neighbours_adjusted_cosine(spark: SparkSession, base: str, k: int = 10,
                                      out: str | None = None) -> DataFrame:
     """Top-``k`` adjusted-cosine neighbours of every movie (score > 0.6, support > 60), stored as a table."""
-    effective, chunks = _by_user(spark, base)
-    sims = sim.adjusted_cosine_similarity(effective, chunks=chunks)
-    best = sim.nearest_neighbours(sims, k=k, **sim.PRESETS["adjusted_cosine"])
+    effective, rows = _bounded(spark, base)
+    preset = sim.PRESETS["adjusted_cosine"]
+    sims = sim.adjusted_cosine_similarity(effective, rows=rows, least=preset["min_support"])
+    best = sim.nearest_neighbours(sims, k=k, **preset)
     out = out or fresh_dir(spark, "neighbours-adjusted-cosine")
     best.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out).select(
@@ -555,9 +551,9 @@ def recommend_for_user(spark: SparkSession, base: str, user_id: int = 100000000,
     ranked to six decimals, ties by the smaller id. A movie that the user rated
     in any way, even invalidly, is not unseen.
     """
-    effective, chunks = _by_user(spark, base)
+    effective, rows = _bounded(spark, base)
     preset = sim.PRESETS["pearson"]
-    pairs = sim.pearson_similarity(_often_rated(effective, preset["min_support"]), chunks=chunks)
+    pairs = sim.pearson_similarity(_often_rated(effective, preset["min_support"]), rows=rows, least=preset["min_support"])
     close = pairs.where((F.col("score") >= preset["min_score"]) & (F.col("support") >= preset["min_support"]))
     unseen = sim.unseen_by_user(_ratings(spark, base), effective, close, user_id)
     best = top_k(unseen, [F.round("score", 6).desc(), F.col("movie_id").asc()], k)
@@ -566,7 +562,7 @@ def recommend_for_user(spark: SparkSession, base: str, user_id: int = 100000000,
     )
 
 
-# Co-rating sums in SQL: the pair self-join, for checking the sums by user chunk.
+# Co-rating sums in SQL: the pair self-join, for checking the sums by group of movies.
 _PAIR_SUMS_SQL = """
 SELECT a.movie_id AS movie_a, b.movie_id AS movie_b, count(*) AS n,
        sum(a.{v}) AS sx, sum(b.{v}) AS sy, sum(a.{v} * b.{v}) AS sxy,

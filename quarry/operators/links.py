@@ -18,6 +18,8 @@ DAMPING = 0.85
 SETTLED = 1e-5
 #: Rounds that are planned together, with one stored result.
 ROUNDS_AT_ONCE = 4
+#: Links of a node that are kept in one row, about.
+ENDS_AT_ONCE = 10_000
 
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
@@ -62,7 +64,10 @@ def importance(nodes: DataFrame, links: DataFrame, damping: float = DAMPING, set
     """
     degree = links.groupBy(F.col("u").alias("node_id")).agg(F.count("*").alias("degree"))
     degree = _stored(degree, "degrees")
-    links = _stored(links.join(degree, links.u == degree.node_id).select("u", "v", "degree"), "links")
+    # Rounds join a few rows for each node, not one for each link; a hub's links fill several.
+    part = F.pmod(F.xxhash64("v"), F.ceil(F.col("degree") / ENDS_AT_ONCE)).alias("part")
+    ends = links.join(degree, links.u == degree.node_id).groupBy("u", "degree", part).agg(F.collect_list("v").alias("ends"))
+    links = _stored(ends.select("u", "degree", "ends"), "links")
     n = nodes.count()
     linked, ends = degree.agg(F.count("*"), F.sum("degree")).first()
     least = (1 - damping) / (n - damping * (n - linked)) if n else 0.0
@@ -71,7 +76,8 @@ def importance(nodes: DataFrame, links: DataFrame, damping: float = DAMPING, set
     while change > settled:
         before = weights
         for _ in range(ROUNDS_AT_ONCE):
-            passed = links.join(weights, links.u == weights.node_id).groupBy(F.col("v").alias("node_id")).agg(F.sum(F.col("weight") / F.col("degree")).alias("got"))
+            shares = links.join(weights, links.u == weights.node_id).select(F.explode("ends").alias("node_id"), (F.col("weight") / F.col("degree")).alias("share"))
+            passed = shares.groupBy("node_id").agg(F.sum("share").alias("got"))
             weights = passed.select("node_id", (F.lit(least) + F.lit(damping) * F.col("got")).alias("weight"))
         weights = _stored(weights, "weights")
         both = weights.join(before.withColumnRenamed("weight", "before"), "node_id")

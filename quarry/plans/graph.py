@@ -18,10 +18,16 @@ def _node(token: Column) -> Column:
 
 
 def adjacency(lines: DataFrame, col: str = "value") -> DataFrame:
-    """Each line's node with each of its neighbours: (u, v); v is NULL for a line without any."""
-    tokens = F.split(strip_whitespace(F.col(col)), WHITESPACE)
-    neighbours = F.filter(F.transform(F.slice(tokens, 2, F.greatest(F.size(tokens), F.lit(1))), _node), lambda v: v.isNotNull())
-    return lines.select(_node(F.get(tokens, 0)).alias("u"), F.explode_outer(neighbours).alias("v")).where("u is not null")
+    """Each line's node with each of its neighbours: (u, v); v is NULL for a line without any.
+
+    Tokens become rows before they are read as ids, which Spark compiles; a
+    function over an array is interpreted for each token.
+    """
+    split = lines.select(F.split(strip_whitespace(F.col(col)), WHITESPACE).alias("_t"))
+    others = F.slice("_t", 2, F.greatest(F.size("_t"), F.lit(1)))
+    some = F.when(F.exists(others, lambda t: _node(t).isNotNull()), others)
+    tokens = split.select(_node(F.get("_t", F.lit(0))).alias("u"), F.explode_outer(some).alias("_v")).where("u is not null")
+    return tokens.select("u", _node(F.col("_v")).alias("v"), "_v").where("_v is null or v is not null").drop("_v")
 
 
 def node_degree(lines: DataFrame, col: str = "value") -> DataFrame:

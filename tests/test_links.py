@@ -53,3 +53,12 @@ def test_importance_equals_the_exact_solution(spark, lonely):
 def test_no_links(spark):
     rows, links = _graph(spark, ["3", "4"])
     assert {r.weight for r in lk.importance(rows.selectExpr("u as node_id"), links).collect()} == {0.5}
+
+
+def test_links_of_a_hub_fill_several_rows(spark, monkeypatch):
+    rows, links = _graph(spark, ["1 " + " ".join(map(str, range(2, 12))), "2 3", "50 x"])
+    nodes = rows.selectExpr("u as node_id").union(rows.where("v is not null").select("v")).distinct()
+    weights = lambda: [round(r.weight, 9) for r in lk.importance(nodes, links, settled=0.5).orderBy("node_id").collect()]
+    whole = weights()
+    monkeypatch.setattr(lk, "ENDS_AT_ONCE", 3)
+    assert len(whole) == 12 and weights() == whole

@@ -39,6 +39,22 @@ def test_boosted_search_equals_separate_fits(spark):
     assert abs(at_once.cv_rmse - apart.cv_rmse) < 1e-9
 
 
+def test_tree_search_fits_all_depths_at_once(spark, monkeypatch):
+    data = rg.assemble(_houses(spark, 600), ["HouseAge"])
+    fits, fit = [], rg.DecisionTreeRegressor._fit
+    monkeypatch.setattr(rg.DecisionTreeRegressor, "_fit", lambda self, rows: fits.append(self.getMaxDepth()) or fit(self, rows))
+    found = rg.cross_validate(rg.tree(), data, {"maxDepth": [1, 2, 6], "minInstancesPerNode": [1, 40]}, folds=2)
+    assert sorted(fits[:-1]) == [6] * 4 and fits[-1] == found.best["maxDepth"]
+    folded = data.withColumn("_fold", rg.fold_column(2)).persist()
+    apart = {}
+    for depth in (1, 2, 6):
+        for least in (1, 40):
+            errors = [rg.rmse(rg.tree(depth, min_instances=least).fit(folded.where(F.col("_fold") != k)).transform(folded.where(F.col("_fold") == k))) for k in (0, 1)]
+            apart[depth, least] = sum(errors) / 2
+    assert abs(found.cv_rmse - min(apart.values())) < 1e-9
+    assert abs(apart[found.best["maxDepth"], found.best["minInstancesPerNode"]] - found.cv_rmse) < 1e-9
+
+
 def test_a_restarted_stream_reads_old_files(spark, scratch):
     # Log lines made up for the test.
     line = '203.0.113.9 2025-01-14T10:00:00+0000 "GET /health" 200 5\n'

@@ -55,6 +55,10 @@ def test_tree_search_fits_all_depths_at_once(spark, monkeypatch):
     assert abs(apart[found.best["maxDepth"], found.best["minInstancesPerNode"]] - found.cv_rmse) < 1e-9
 
 
+def test_training_rows_lie_in_few_partitions(spark):
+    assert rg.training_layout(_houses(spark, 150_000)).rdd.getNumPartitions() == 3
+
+
 def test_a_restarted_stream_reads_old_files(spark, scratch):
     # Log lines made up for the test.
     line = '203.0.113.9 2025-01-14T10:00:00+0000 "GET /health" 200 5\n'
